@@ -13,9 +13,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.operators.aggregates import rating_summary as summarise_ratings
+from reelstats.plans import catalogue as catalogue_plans
+from reelstats.plans import genres as genre_plans
+from reelstats.plans import lake as lake_plans
 from reelstats.plans import movies as movie_plans
-from reelstats.session import load, scratch_dir
-from reelstats.sources.tables import write_table
+from reelstats.plans import profile as profile_plans
+from reelstats.plans import quality as quality_plans
+from reelstats.plans import reports as report_plans
+from reelstats.session import load, scratch_dir, table_path
+from reelstats.sources.tables import row_count_frame, write_table
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +61,7 @@ def user_top_movies_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie id: max, min and rounded mean rating."""
-    from reelstats.operators.aggregates import rating_summary as summarise
-
-    return summarise(_ratings(spark, tables_dir).select("MovieID", "Rating"))
+    return summarise_ratings(_ratings(spark, tables_dir).select("MovieID", "Rating"))
 
 
 def top_three_ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +97,279 @@ def favoured_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def most_favoured_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten titles most often in users' top-three lists."""
     return movie_plans.most_favoured_titles(_top_lists(spark, tables_dir))
+
+
+def _movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "movie_lines")
+
+
+def _rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "rating_lines")
+
+
+# Lake jobs.
+
+
+def clean_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the raw catalogue deliveries into ``movies_cleaned``."""
+    path = f"{scratch_dir(spark, 'lake')}/movies_cleaned.parquet"
+    lake_plans.clean_movies(_movie_lines(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the raw rating feed into ``ratings_cleaned``."""
+    path = f"{scratch_dir(spark, 'lake')}/ratings_cleaned.parquet"
+    lake_plans.clean_ratings(_rating_lines(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the four lake tables from the raw deliveries; rows per table."""
+    counts = lake_plans.refresh_lake(
+        spark,
+        table_path(tables_dir, "movie_lines"),
+        table_path(tables_dir, "rating_lines"),
+        scratch_dir(spark, "lake"),
+    )
+    return row_count_frame(spark, counts)
+
+
+def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the catalogue as exactly one Parquet part file."""
+    path = f"{scratch_dir(spark, 'export')}/movies.parquet"
+    n = lake_plans.export_single_file(_movies(spark, tables_dir), path)
+    log.info("exported %d catalogue rows to one file", n)
+    return spark.read.parquet(path)
+
+
+def scan_lines_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rating feed split into fields with types inferred from the data."""
+    names = ["UserID", "MovieID", "Rating", "Timestamp"]
+    return lake_plans.infer_line_types(_rating_lines(spark, tables_dir), names, keep=("source_file", "line_no"))
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in each input table."""
+    names = ["movies", "ratings", "movie_lines", "rating_lines"]
+    return profile_plans.table_row_counts({n: load(spark, tables_dir, n) for n in names})
+
+
+# Catalogue maintenance.
+
+
+def merge_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert delivered catalogue lines into a lake copy of the catalogue."""
+    path = f"{scratch_dir(spark, 'catalogue')}/movies.parquet"
+    write_table(_movies(spark, tables_dir), path)
+    return catalogue_plans.merge_catalogue_table(spark, path, _movie_lines(spark, tables_dir))
+
+
+def movie_title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines that change the title or genres of a listed movie."""
+    return catalogue_plans.movie_title_changes(_movies(spark, tables_dir), _movie_lines(spark, tables_dir))
+
+
+def late_catalogued_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated movies that only later deliveries add to the catalogue."""
+    return catalogue_plans.late_catalogued_movies(
+        _ratings(spark, tables_dir), _movies(spark, tables_dir), _movie_lines(spark, tables_dir)
+    )
+
+
+def duplicate_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids listed more than once, with their titles."""
+    return catalogue_plans.duplicate_movie_ids(_movies(spark, tables_dir))
+
+
+def shared_title_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles shared by several movie ids."""
+    return catalogue_plans.shared_title_movies(_movies(spark, tables_dir))
+
+
+# Data quality.
+
+
+def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings with the first failed check; valid rows and a quarantine written."""
+    validated = quality_plans.validate_ratings(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+    return _split_valid(spark, validated, "ratings")
+
+
+def validate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows with the first failed check; valid rows and a quarantine written."""
+    validated = quality_plans.validate_movies(_movies(spark, tables_dir))
+    return _split_valid(spark, validated, "movies")
+
+
+def _split_valid(spark: SparkSession, validated: DataFrame, name: str) -> DataFrame:
+    root = scratch_dir(spark, f"validated_{name}")
+    checked = f"{root}/{name}_checked.parquet"
+    write_table(validated, checked)
+    stored = spark.read.parquet(checked)
+    write_table(stored.filter("reason IS NULL").drop("reason"), f"{root}/{name}_valid.parquet")
+    write_table(stored.filter("reason IS NOT NULL"), f"{root}/{name}_quarantine.parquet")
+    for row in quality_plans.reason_counts(stored).collect():
+        log.info("%s %s: %d rows", name, row["reason"] or "valid", row["n_rows"])
+    return stored
+
+
+def rating_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered rating file: blank, malformed and good lines."""
+    return quality_plans.rating_line_errors(_rating_lines(spark, tables_dir))
+
+
+def feed_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered rating file: how late or early its events are."""
+    return quality_plans.feed_latency_report(_rating_lines(spark, tables_dir))
+
+
+def duplicate_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of repetition in the ratings history."""
+    return quality_plans.duplicate_rating_report(_ratings(spark, tables_dir))
+
+
+def latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rating of every user for every movie."""
+    return quality_plans.latest_rating_per_user_movie(_ratings(spark, tables_dir))
+
+
+# Reports.
+
+
+def ratings_per_utc_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean score per UTC day."""
+    return report_plans.ratings_per_utc_day(_ratings(spark, tables_dir))
+
+
+def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, raters and mean valid score per UTC month."""
+    return report_plans.monthly_rating_trend(_ratings(spark, tables_dir))
+
+
+def ratings_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating activity per UTC hour of the day."""
+    return report_plans.ratings_by_hour_of_day(_ratings(spark, tables_dir))
+
+
+def movie_rating_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and year: ratings, mean and running total."""
+    return report_plans.movie_rating_timeline(_ratings(spark, tables_dir))
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: volume, generosity, bias and active period."""
+    return report_plans.user_activity_summary(_ratings(spark, tables_dir))
+
+
+def movie_star_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie: counts of each star value."""
+    return report_plans.movie_star_distribution(_ratings(spark, tables_dir))
+
+
+def movie_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rated movie: ratings, raters, popularity rank, catalogue presence."""
+    return report_plans.movie_popularity(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated movie ids missing from the catalogue."""
+    return report_plans.orphan_ratings(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue listings without any rating."""
+    return report_plans.unrated_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def top_movies_min_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best-rated movies with at least 100 valid ratings."""
+    return report_plans.top_movies_min_votes(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def most_polarising_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies with the widest spread of valid ratings."""
+    return report_plans.most_polarising_movies(_ratings(spark, tables_dir))
+
+
+def release_year_rating_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of all ratings per release year."""
+    return report_plans.release_year_rating_weighted(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def best_movie_per_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-rated listing per release year."""
+    return report_plans.best_movie_per_release_year(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def genre_rating_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: movies, ratings and mean rating."""
+    return genre_plans.genre_rating_statistics(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def genre_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three best-rated movies per genre."""
+    return genre_plans.genre_top_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def user_genre_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and genre: ratings, mean and share."""
+    return genre_plans.user_genre_preferences(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+# Profiling and sketches.
+
+
+def describe_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the ratings columns with exact quartiles."""
+    return profile_plans.describe_ratings(_ratings(spark, tables_dir))
+
+
+def approx_describe_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the ratings columns with sketch quartiles."""
+    return profile_plans.describe_ratings(_ratings(spark, tables_dir), exact=False)
+
+
+def ratings_eda_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics, missing values and outlier counts per ratings column."""
+    return profile_plans.ratings_eda_profile(_ratings(spark, tables_dir))
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings in ten equal-width bins."""
+    return profile_plans.rating_histogram(_ratings(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the catalogue and the ratings."""
+    return profile_plans.catalogue_null_counts(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def rating_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating row with its whole-table z-score."""
+    return profile_plans.rating_zscores(_ratings(spark, tables_dir))
+
+
+def rating_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows more than three deviations above the mean in score or time."""
+    return profile_plans.rating_outliers(_ratings(spark, tables_dir))
+
+
+def preview_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable ten-row preview of the ratings."""
+    return profile_plans.preview_ratings(_ratings(spark, tables_dir))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie."""
+    return profile_plans.approx_distinct_raters_per_movie(_ratings(spark, tables_dir))
+
+
+def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch median and 90th percentile rating per movie."""
+    return profile_plans.approx_rating_quantiles_per_movie(_ratings(spark, tables_dir))
+
+
+def approx_most_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most-rated movies from a one-pass frequent-items sketch."""
+    return profile_plans.approx_most_rated_movies(_ratings(spark, tables_dir))

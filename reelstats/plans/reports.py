@@ -292,7 +292,7 @@ FROM ratings GROUP BY 1
 """
 
 MONTHLY_RATING_TREND_SQL = f"""
-SELECT date_trunc('month', {_DAY_SQL}) AS month, count(*) AS n_ratings,
+SELECT CAST(date_trunc('month', {_DAY_SQL}) AS DATE) AS month, count(*) AS n_ratings,
        count(DISTINCT UserID) AS n_users,
        avg(CASE WHEN Rating BETWEEN 1 AND 5 THEN Rating END) AS avg_rating
 FROM ratings WHERE Timestamp IS NOT NULL GROUP BY 1

@@ -17,7 +17,9 @@ from reelstats.session import checkpoint_root
 from reelstats.sources.lines import parse_movie_lines
 from reelstats.sources.tables import write_table
 
-_LINE_ORDER = F.struct("received_at", "source_file", "line_no")
+def _line_order():
+    """Delivery order of a line: arrival time, then file name, then line number."""
+    return F.struct("received_at", "source_file", "line_no")
 
 
 def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def latest_listings(lines: DataFrame) -> DataFrame:
     Genres, first_listed``."""
     parsed = parsed_catalogue_lines(lines)
     per_id = parsed.groupBy("MovieId").agg(
-        F.max_by(F.struct("Title", "Genres"), _LINE_ORDER).alias("_latest"),
+        F.max_by(F.struct("Title", "Genres"), _line_order()).alias("_latest"),
         F.min("received_at").alias("first_listed"),
     )
     return per_id.select("MovieId", "_latest.Title", "_latest.Genres", "first_listed")

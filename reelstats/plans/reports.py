@@ -25,7 +25,9 @@ from reelstats.functions.columns import (
 )
 from reelstats.operators.ranking import top_k
 
-VALID_RATING = F.col("Rating").between(1, 5)
+def _valid_rating():
+    """Scores on the one-to-five star scale."""
+    return F.col("Rating").between(1, 5)
 
 
 def _mean(value: str = "Rating"):
@@ -44,7 +46,7 @@ def ratings_per_utc_day(ratings: DataFrame) -> DataFrame:
 
 def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
     """Per UTC calendar month: ratings, distinct raters and mean valid score."""
-    valid = F.when(VALID_RATING, F.col("Rating"))
+    valid = F.when(_valid_rating(), F.col("Rating"))
     return (
         ratings.filter(F.col("Timestamp").isNotNull())
         .groupBy(epoch_to_month("Timestamp").alias("month"))
@@ -116,7 +118,7 @@ def movie_star_distribution(ratings: DataFrame) -> DataFrame:
         .groupBy("MovieID")
         .agg(
             *stars,
-            F.count_if(r.isNotNull() & ~VALID_RATING).alias("n_other"),
+            F.count_if(r.isNotNull() & ~_valid_rating()).alias("n_other"),
             F.count_if(r.isNull()).alias("n_missing"),
         )
     )
@@ -187,7 +189,7 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def valid_rating_totals(ratings: DataFrame) -> DataFrame:
     """Per non-NULL movie id: ``n`` valid (1..5) ratings, their exact sum
     ``total`` and sum of squares ``total_sq``."""
-    valid = ratings.filter(F.col("MovieID").isNotNull() & VALID_RATING)
+    valid = ratings.filter(F.col("MovieID").isNotNull() & _valid_rating())
     r = F.col("Rating").cast("long")
     return valid.groupBy("MovieID").agg(
         F.count(F.lit(1)).alias("n"),

@@ -86,9 +86,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact:
     fields = ["n", "mean", "std", "min", "max"] + ([] if exact else ["p25", "p50", "p75"])
     stats = _per_column_rows(df.agg(*aggs), columns, fields)
     if exact:
-        long_df = df.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), value_of(df, c).cast("double").alias("value")) for c in columns]))
-        )
+        as_double = df.select(*[value_of(df, c).cast("double").alias(c) for c in columns])
+        long_df = as_double.unpivot([], columns, "column_name", "value")
         quartiles = exact_quantiles(long_df, QUARTILES).select(
             "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
         )

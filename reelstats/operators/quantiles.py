@@ -7,6 +7,7 @@ as ids or epochs. Here the values are first counted per distinct value
 (map-side combined), the distinct values are cut into ordered buckets at
 approximate quantile boundaries, bucket totals give each bucket's offset,
 and a running sum inside each bucket gives every value's rank range. The
+counts are checkpointed once, so the input is scanned a single time. The
 values at the wanted ranks are then picked with a broadcast join against
 the small table of target ranks.
 """
@@ -15,12 +16,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
 
 
+def _bucket_of(value: Column, bounds: Column, lo: int, hi: int) -> Column:
+    """Bucket k in [lo, hi) of ``value``: the number of boundaries below it,
+    found by binary search as nested conditions that stay in generated code."""
+    if hi - lo == 1:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value <= bounds[mid - 1], _bucket_of(value, bounds, lo, mid)).otherwise(
+        _bucket_of(value, bounds, mid, hi)
+    )
+
+
 def exact_quantiles(
     long_df: DataFrame,
     probabilities: Sequence[float],
@@ -34,16 +48,17 @@ def exact_quantiles(
     without values are absent.
     """
     counts = long_df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    # The distinct-value counts feed several branches below; writing them
+    # once to the shared checkpoint folder keeps the input to a single scan.
+    checkpoint_root(long_df.sparkSession)
+    counts = counts.checkpoint(eager=True)
 
     # Ordered bucket boundaries per group from approximate quantiles of the
     # distinct values: at most ``buckets - 1`` numbers per group.
     cuts = [k / buckets for k in range(1, buckets)]
     bounds = counts.groupBy(group).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_bounds"))
     bucketed = counts.join(F.broadcast(bounds), group).select(
-        group,
-        value,
-        "_cnt",
-        F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket"),
+        group, value, "_cnt", _bucket_of(F.col(value), F.col("_bounds"), 0, buckets).alias("_bucket")
     )
 
     totals = bucketed.groupBy(group, "_bucket").agg(F.sum("_cnt").alias("_bucket_n"))

@@ -17,6 +17,7 @@ from reelstats.operators.aggregates import rating_summary as summarise_ratings
 from reelstats.plans import catalogue as catalogue_plans
 from reelstats.plans import genres as genre_plans
 from reelstats.plans import lake as lake_plans
+from reelstats.plans import models as model_plans
 from reelstats.plans import movies as movie_plans
 from reelstats.plans import profile as profile_plans
 from reelstats.plans import quality as quality_plans
@@ -373,3 +374,22 @@ def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> D
 def approx_most_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most-rated movies from a one-pass frequent-items sketch."""
     return profile_plans.approx_most_rated_movies(_ratings(spark, tables_dir))
+
+
+# Rating models.
+
+
+def rating_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each user's latest valid rating from a model of the earlier ones."""
+    predictions = model_plans.rating_model_holdout(_ratings(spark, tables_dir))
+    path = f"{scratch_dir(spark, 'holdout')}/predictions.parquet"
+    write_table(predictions, path)
+    stored = spark.read.parquet(path)
+    errors = model_plans.holdout_rmse(stored, _ratings(spark, tables_dir)).first()
+    log.info("held-out RMSE %.4f against %.4f for the mean (ratio %.3f)", errors[0], errors[1], errors[2])
+    return stored
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated catalogue movies per user with the highest predicted rating."""
+    return model_plans.movie_recommendations(_ratings(spark, tables_dir), _movies(spark, tables_dir))

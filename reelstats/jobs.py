@@ -393,3 +393,9 @@ def rating_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unrated catalogue movies per user with the highest predicted rating."""
     return model_plans.movie_recommendations(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def rating_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: held-out RMSE of the rating model, of the training mean, and their ratio."""
+    ratings = _ratings(spark, tables_dir)
+    return model_plans.holdout_rmse(model_plans.rating_model_holdout(ratings), ratings)

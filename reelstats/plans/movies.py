@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import extract_year
 from reelstats.operators.aggregates import rating_summary, value_counts
+from reelstats.operators.numbering import row_number_within
 from reelstats.operators.ranking import rating_order, top_k, top_n_per_group, with_row_number
 
 STATISTICS_COLUMNS = ["MovieId", "Title", "Genres", "max_rating", "min_rating", "avg_rating"]
@@ -69,8 +70,12 @@ def user_top_movies_ranked(movies: DataFrame, ratings: DataFrame, n: int = 3) ->
 
 
 def rank_user_ratings(ratings: DataFrame) -> DataFrame:
-    """Every rating row with ``rank``, its distinct place in the user's list."""
-    return with_row_number(ratings, ["UserID"], rating_order("MovieID", "Timestamp"), "rank")
+    """Every rating row with ``rank``, its distinct place in the user's list.
+
+    Numbered over range partitions rather than a per-user window, so a bulk
+    account with a large share of all ratings is ranked by many tasks.
+    """
+    return row_number_within(ratings, ["UserID"], rating_order("MovieID", "Timestamp"), "rank")
 
 
 def release_years(movies: DataFrame) -> DataFrame:

@@ -187,3 +187,22 @@ def test_case_sensitive_resolution_keeps_key_name(spark):
 def test_valid_rating_scale(spark):
     df = spark.createDataFrame([(0,), (1,), (5,), (6,), (None,)], "Rating int")
     assert [r.Rating for r in df.filter(_valid_rating()).collect()] == [1, 5]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8, 17])
+def test_row_numbers_split_a_hot_group(spark, parts):
+    import random
+
+    from pyspark.sql import Window
+
+    from reelstats.operators.numbering import row_number_within
+
+    rng = random.Random(1)
+    # One key holds most rows; NULL keys and NULL order values included.
+    rows = [(1, rng.randint(0, 5), i) for i in range(6000)]
+    rows += [(rng.choice([None, 2, 3]), rng.choice([None, 1, 2]), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g long, r int, k long").repartition(5)
+    order = [F.col("r").desc_nulls_last(), F.col("k").asc()]
+    got = row_number_within(df, ["g"], order, "n", partitions=parts)
+    expected = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.columns import exact_mean, exact_sum
-from reelstats.operators.quantiles import exact_quantiles
+from reelstats.operators.quantiles import distinct_value_counts, quantiles_from_counts
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_COLUMNS = ["column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -62,39 +62,92 @@ def _per_column_rows(one_row: DataFrame, columns: Sequence[str], fields: Sequenc
     return one_row.select(F.inline(F.array(*structs)))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Per column: non-NULL count, mean, sample deviation, min, quartiles, max.
-
-    Quartiles interpolate linearly between closest ranks (1, 2, 4, 5 give
-    1.75, 3 and 4.25). ``exact=False`` takes them from a mergeable
-    approximate sketch instead, each within 1/``accuracy`` in rank.
-    """
-    columns = list(columns or numeric_columns(df))
-    aggs = []
+def _column_stats(df: DataFrame, columns: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
+    """One pass: per column ``rows, n, mean, std, sd_pop, min, max`` (and
+    sketch quartiles unless ``exact``), one row per column."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         v = value_of(df, c)
         aggs += [
             F.count(v).alias(f"n__{i}"),
             column_mean(df, c).alias(f"mean__{i}"),
             F.stddev_samp(v).alias(f"std__{i}"),
+            F.stddev_pop(v).alias(f"sd_pop__{i}"),
             F.min(v).cast("double").alias(f"min__{i}"),
             F.max(v).cast("double").alias(f"max__{i}"),
         ]
         if not exact:
             approx = F.percentile_approx(v, list(QUARTILES), accuracy)
             aggs += [approx[k].cast("double").alias(f"p{int(q * 100)}__{i}") for k, q in enumerate(QUARTILES)]
-    fields = ["n", "mean", "std", "min", "max"] + ([] if exact else ["p25", "p50", "p75"])
-    stats = _per_column_rows(df.agg(*aggs), columns, fields)
+    fields = ["n", "mean", "std", "sd_pop", "min", "max"] + ([] if exact else ["p25", "p50", "p75"])
+    one_row = df.agg(*aggs)
+    structs = [
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), *[F.col(f"{f}__{i}").alias(f) for f in fields])
+        for i, c in enumerate(columns)
+    ]
+    return one_row.select(F.inline(F.array(*structs)))
+
+
+def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    as_double = df.select(*[value_of(df, c).cast("double").alias(c) for c in columns])
+    return as_double.unpivot([], list(columns), "column_name", "value")
+
+
+def _exact_quartiles(counts: DataFrame) -> DataFrame:
+    return quantiles_from_counts(counts, QUARTILES).select(
+        "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
+    )
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Per column: non-NULL count, mean, sample deviation, min, quartiles, max.
+
+    Quartiles interpolate linearly between closest ranks (1, 2, 4, 5 give
+    1.75, 3 and 4.25). ``exact=False`` takes them from a mergeable
+    approximate sketch instead, each within 1/``accuracy`` in rank.
+    """
+    columns = list(columns or numeric_columns(df))
+    stats = _column_stats(df, columns, exact, accuracy)
     if exact:
-        as_double = df.select(*[value_of(df, c).cast("double").alias(c) for c in columns])
-        long_df = as_double.unpivot([], columns, "column_name", "value")
-        quartiles = exact_quantiles(long_df, QUARTILES).select(
-            "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
-        )
-        stats = stats.join(quartiles, "column_name", "left")
+        counts = distinct_value_counts(_long_values(df, columns))
+        stats = stats.join(_exact_quartiles(counts), "column_name", "left")
     return stats.select(*DESCRIBE_COLUMNS)
 
 
+def profile_columns(df: DataFrame, columns: Sequence[str], threshold: float = 3.0) -> DataFrame:
+    """Per column: summary statistics with exact quartiles, missing values
+    and upper-tail z-score outliers (z above ``threshold``, population sd).
+
+    Two passes over ``df``: one aggregate for the moments and one for the
+    distinct-value counts, from which quartiles and tail counts both follow.
+    """
+    columns = list(columns)
+    stats = _column_stats(df, columns, True, 0)
+    counts = distinct_value_counts(_long_values(df, columns))
+    quartiles = _exact_quartiles(counts)
+    moments = stats.select("column_name", "mean", "sd_pop")
+    z = (F.col("value") - F.col("mean")) / F.col("sd_pop")
+    tails = (
+        counts.join(F.broadcast(moments), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.when((F.col("sd_pop") > 0) & (z > threshold), F.col("_cnt")).otherwise(F.lit(0))).alias("n_outliers"))
+    )
+    joined = stats.join(quartiles, "column_name", "left").join(tails, "column_name", "left")
+    return joined.select(
+        "column_name",
+        "n",
+        (F.col("rows") - F.col("n")).alias("n_missing"),
+        "mean",
+        "std",
+        "min",
+        "p25",
+        "p50",
+        "p75",
+        "max",
+        F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"),
+    )
+
+
 def zscore_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: whole-table mean ``<c>__mean`` and population deviation ``<c>__sd``."""
     aggs = []

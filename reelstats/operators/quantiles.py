@@ -35,6 +35,18 @@ def _bucket_of(value: Column, bounds: Column, lo: int, hi: int) -> Column:
     )
 
 
+def distinct_value_counts(long_df: DataFrame, group: str = "column_name", value: str = "value") -> DataFrame:
+    """``group, value, _cnt``: rows per distinct non-NULL value, checkpointed.
+
+    The counts feed several branches (boundaries, bucket totals, ranks,
+    tail counts); writing them once to the shared checkpoint folder keeps
+    the input to a single scan.
+    """
+    counts = long_df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    checkpoint_root(long_df.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def exact_quantiles(
     long_df: DataFrame,
     probabilities: Sequence[float],
@@ -47,12 +59,18 @@ def exact_quantiles(
     rule of pandas and ``quantile_cont``). NULL values are ignored; groups
     without values are absent.
     """
-    counts = long_df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    # The distinct-value counts feed several branches below; writing them
-    # once to the shared checkpoint folder keeps the input to a single scan.
-    checkpoint_root(long_df.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = distinct_value_counts(long_df, group, value)
+    return quantiles_from_counts(counts, probabilities, group, value, buckets)
+
 
+def quantiles_from_counts(
+    counts: DataFrame,
+    probabilities: Sequence[float],
+    group: str = "column_name",
+    value: str = "value",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``exact_quantiles`` from the result of ``distinct_value_counts``."""
     # Ordered bucket boundaries per group from approximate quantiles of the
     # distinct values: at most ``buckets - 1`` numbers per group.
     cuts = [k / buckets for k in range(1, buckets)]

@@ -13,9 +13,8 @@ from reelstats.operators.profiling import (
     describe_numeric,
     histogram,
     null_counts,
-    outlier_counts,
     outliers,
-    missing_counts,
+    profile_columns,
     with_zscores,
 )
 from reelstats.operators.ranking import preview
@@ -32,13 +31,7 @@ def describe_ratings(ratings: DataFrame, exact: bool = True) -> DataFrame:
 def ratings_eda_profile(ratings: DataFrame) -> DataFrame:
     """Per ratings column: the summary statistics, missing values and
     upper-tail z-score outliers (z > 3 with the population deviation)."""
-    described = describe_numeric(ratings, RATING_COLUMNS)
-    missing = missing_counts(ratings.select(*RATING_COLUMNS))
-    tails = outlier_counts(ratings, RATING_COLUMNS)
-    joined = described.join(missing, "column_name").join(tails, "column_name")
-    return joined.select(
-        "column_name", "n", "n_missing", "mean", "std", "min", "p25", "p50", "p75", "max", "n_outliers"
-    )
+    return profile_columns(ratings, RATING_COLUMNS)
 
 
 def rating_histogram(ratings: DataFrame, bins: int = 10) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelstats.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def _bucket_of(value: Column, bounds: Column, lo: int, hi: int) -> Column:

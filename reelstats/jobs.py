@@ -13,7 +13,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.functions.columns import epoch_to_date, epoch_to_timestamp
+from reelstats.operators.aggregates import group_mean as mean_per_group
 from reelstats.operators.aggregates import rating_summary as summarise_ratings
+from reelstats.operators.aggregates import value_counts as count_values
 from reelstats.plans import catalogue as catalogue_plans
 from reelstats.plans import genres as genre_plans
 from reelstats.plans import lake as lake_plans
@@ -22,8 +25,9 @@ from reelstats.plans import movies as movie_plans
 from reelstats.plans import profile as profile_plans
 from reelstats.plans import quality as quality_plans
 from reelstats.plans import reports as report_plans
+from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.session import load, scratch_dir, table_path
-from reelstats.sources.tables import row_count_frame, write_table
+from reelstats.sources.tables import read_table, row_count_frame, write_table
 
 log = logging.getLogger(__name__)
 
@@ -399,3 +403,47 @@ def rating_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: held-out RMSE of the rating model, of the training mean, and their ratio."""
     ratings = _ratings(spark, tables_dir)
     return model_plans.holdout_rmse(model_plans.rating_model_holdout(ratings), ratings)
+
+
+# Building blocks run on their own over the tables.
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue read with its stored schema."""
+    return read_table(spark, table_path(tables_dir, "movies"))
+
+
+def scan_parquet_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings read against the declared ratings schema."""
+    return read_table(spark, table_path(tables_dir, "ratings"), RATINGS_SCHEMA)
+
+
+def sink_parquet_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings written twice to one lake path; the second write replaces the first."""
+    path = f"{scratch_dir(spark, 'sink')}/ratings.parquet"
+    for _ in range(2):
+        n = write_table(_ratings(spark, tables_dir), path)
+    log.info("ratings table holds %d rows", n)
+    return spark.read.parquet(path)
+
+
+def mean_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded mean rating per movie id, NULL ids dropped."""
+    return mean_per_group(_ratings(spark, tables_dir), "MovieID", "Rating", "avg_rating")
+
+
+def rating_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per distinct non-NULL score."""
+    return count_values(_ratings(spark, tables_dir), "Rating", "n")
+
+
+def rating_instants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with its epoch as a UTC instant."""
+    r = _ratings(spark, tables_dir)
+    return r.select("UserID", "MovieID", "Timestamp", epoch_to_timestamp("Timestamp").alias("rated_at"))
+
+
+def rating_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with the UTC calendar day of its epoch."""
+    r = _ratings(spark, tables_dir)
+    return r.select("UserID", "MovieID", "Timestamp", epoch_to_date("Timestamp").alias("rated_on"))

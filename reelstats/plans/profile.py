@@ -164,3 +164,20 @@ UNION ALL SELECT 'ratings', count(*) FROM ratings
 UNION ALL SELECT 'movie_lines', count(*) FROM movie_lines
 UNION ALL SELECT 'rating_lines', count(*) FROM rating_lines
 """
+
+SCAN_RATINGS_SQL = "SELECT UserID, MovieID, Rating, Timestamp FROM ratings"
+
+SCAN_MOVIES_SQL = "SELECT MovieId, Title, Genres FROM movies"
+
+MEAN_RATING_PER_MOVIE_SQL = "SELECT MovieID, avg(Rating) AS avg_rating FROM ratings WHERE MovieID IS NOT NULL GROUP BY MovieID"
+
+RATING_VALUE_COUNTS_SQL = "SELECT Rating, count(*) AS n FROM ratings WHERE Rating IS NOT NULL GROUP BY Rating"
+
+RATING_INSTANTS_SQL = "SELECT UserID, MovieID, Timestamp, make_timestamp(Timestamp * 1000000) AS rated_at FROM ratings"
+
+RATING_DAYS_SQL = """
+SELECT UserID, MovieID, Timestamp,
+       CASE WHEN Timestamp IS NULL THEN NULL
+            ELSE CAST(DATE '1970-01-01' + CAST(floor(Timestamp / 86400.0) AS INTEGER) AS DATE) END AS rated_on
+FROM ratings
+"""

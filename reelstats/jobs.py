@@ -49,8 +49,9 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def movie_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``movies_statistics``: every listing with max, min and rounded mean rating."""
-    stats = movie_plans.movie_statistics(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-    return _publish(spark, stats, "movies_statistics")
+    path = f"{scratch_dir(spark, 'movies_statistics')}/movies_statistics.parquet"
+    lake_plans.publish_movie_statistics(_movies(spark, tables_dir), _ratings(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def user_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

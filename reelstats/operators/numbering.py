@@ -70,7 +70,7 @@ def row_number_within(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order_by)
     ordered = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys).checkpoint(eager=True)
     keys = list(group)
@@ -134,13 +134,13 @@ def row_number_within(
             carry_n += first_n
         else:
             carry_key, carry_n = last_key, last_n
-    shared = spark.sparkContext.broadcast(offsets)
 
     out_schema = T.StructType([*df.schema.fields, T.StructField(name, T.IntegerType(), False)])
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        start_key, start_n = shared.value.get(part, (None, 0))
+        # ``offsets`` holds at most one entry per partition and travels with the function.
+        start_key, start_n = offsets.get(part, (None, 0))
         yield from _number_batches(batches, keys, name, start_key, start_n)
 
     return ordered.mapInPandas(number, out_schema)

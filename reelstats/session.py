@@ -43,7 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = tempfile.mkdtemp(prefix="reelstats-")
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -118,7 +118,7 @@ def late_catalogued_movies(ratings: DataFrame, movies: DataFrame, lines: DataFra
     return joined.select("MovieId", "Title", "n_ratings", "first_listed")
 
 
-# Oracle queries over tables named movies, ratings and movie_lines. The
+# The same results stated in SQL over tables named movies, ratings and movie_lines. The
 # parsed-lines view is built in the test with the same parsing rules.
 DUPLICATE_MOVIE_IDS_SQL = """
 SELECT MovieId, count(*) AS n_rows, CAST(len(list_sort(list_distinct(list(Title)))) AS BIGINT) AS n_titles,

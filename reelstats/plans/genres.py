@@ -79,7 +79,7 @@ def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-# Oracle queries over tables named movies and ratings. Genre tokens are
+# The same results stated in SQL over tables named movies and ratings. Genre tokens are
 # trimmed of ASCII white space here; the test data uses no other kind.
 _GENRES_SQL = """
 SELECT DISTINCT MovieId, genre FROM (

@@ -108,7 +108,7 @@ def most_favoured_titles(top: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col("Title").asc()], k)
 
 
-# Oracle queries: the same results stated in SQL over tables named movies
+# The same results stated in SQL over tables named movies
 # and ratings. Means of integer ratings are rounded half away from zero with
 # integer arithmetic.
 ROUNDED_MEAN_SQL = (

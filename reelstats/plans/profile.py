@@ -1,5 +1,5 @@
 """Exploratory profile of the ratings history and the catalogue: the
-notebook computations as distributed jobs, plus sketch-based variants for
+usual exploratory computations as distributed jobs, plus sketch-based variants for
 columns too large for exact answers.
 """
 
@@ -89,7 +89,7 @@ def approx_most_rated_movies(ratings: DataFrame, k: int = 10, capacity: int = 20
     return estimates.orderBy(F.col("n_est").desc(), F.col("MovieID").asc()).limit(k)
 
 
-# Oracle queries over the ratings table. Quartiles interpolate linearly
+# The same results stated in SQL over the ratings table. Quartiles interpolate linearly
 # (quantile_cont); the epoch is the raw Timestamp number.
 def _describe_column_sql(column: str) -> str:
     return f"""

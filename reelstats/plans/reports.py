@@ -284,7 +284,7 @@ def best_movie_per_release_year(movies: DataFrame, ratings: DataFrame, min_votes
     return best.select("Year", "MovieId", "Title", "n", "avg_rating")
 
 
-# Oracle queries over tables named movies and ratings.
+# The same results stated in SQL over tables named movies and ratings.
 _DAY_SQL = "CAST(DATE '1970-01-01' + CAST(floor(Timestamp / 86400.0) AS INTEGER) AS DATE)"
 
 RATINGS_PER_UTC_DAY_SQL = f"""

@@ -1,5 +1,5 @@
 """Plain-Python restatements of the parsing rules, used as brute-force
-references on small inputs."""
+answers on small inputs."""
 
 from __future__ import annotations
 

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from reelstats.session import checkpoint_root
 
 DEFAULT_BUCKETS = 16
+# Distinct values up to which one task may hold a group's values in a
+# weighted exact percentile buffer (about 100 MB).
+DEFAULT_BUFFER_LIMIT = 2_000_000
 
 
 def _bucket_of(value: Column, bounds: Column, lo: int, hi: int) -> Column:
@@ -69,8 +72,38 @@ def quantiles_from_counts(
     group: str = "column_name",
     value: str = "value",
     buckets: int = DEFAULT_BUCKETS,
+    buffer_limit: int = DEFAULT_BUFFER_LIMIT,
+) -> DataFrame:
+    """``exact_quantiles`` from the result of ``distinct_value_counts``.
+
+    Groups with at most ``buffer_limit`` distinct values are answered by
+    Spark's exact ``percentile`` weighted by the counts, whose buffer holds
+    one entry per distinct value and is therefore bounded by that check;
+    larger groups go through the bucketed running sums.
+    """
+    sizes = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_distinct")).collect()
+    small = [r[group] for r in sizes if r["_distinct"] <= buffer_limit]
+    large = [r[group] for r in sizes if r["_distinct"] > buffer_limit]
+    parts = []
+    if small:
+        weighted = counts.filter(F.col(group).isin(small)).groupBy(group).agg(
+            F.percentile(value, list(probabilities), F.col("_cnt")).alias("_q")
+        )
+        parts.append(weighted.select(group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probabilities))]))
+    if large:
+        subset = counts.filter(F.col(group).isin(large))
+        parts.append(_bucketed_quantiles(subset, probabilities, group, value, buckets))
+    if not parts:
+        return _bucketed_quantiles(counts, probabilities, group, value, buckets)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _bucketed_quantiles(
+    counts: DataFrame, probabilities: Sequence[float], group: str, value: str, buckets: int
 ) -> DataFrame:
-    """``exact_quantiles`` from the result of ``distinct_value_counts``."""
     # Ordered bucket boundaries per group from approximate quantiles of the
     # distinct values: at most ``buckets - 1`` numbers per group.
     cuts = [k / buckets for k in range(1, buckets)]

@@ -219,3 +219,20 @@ def test_validation_marks_copies_spread_over_partitions(spark):
         reasons.setdefault((r.UserID, r.reason), 0)
         reasons[(r.UserID, r.reason)] += 1
     assert reasons == {(7, None): 1, (7, "repeat"): 499, (8, None): 1, (9, "unknown_movie"): 1}
+
+
+@pytest.mark.parametrize("limit", [0, 10, 2_000_000])
+def test_quantile_paths_agree(spark, limit):
+    import numpy as np
+
+    from reelstats.operators.quantiles import distinct_value_counts, quantiles_from_counts
+
+    rng = np.random.default_rng(3)
+    values = [("a", float(v)) for v in rng.integers(0, 50, 3000)] + [("b", float(v)) for v in rng.normal(0, 1, 999)]
+    long_df = spark.createDataFrame(values + [("c", None)], "column_name string, value double")
+    counts = distinct_value_counts(long_df)
+    rows = {r.column_name: r for r in quantiles_from_counts(counts, [0.25, 0.5, 0.9], buffer_limit=limit).collect()}
+    assert set(rows) == {"a", "b"}
+    for name in ("a", "b"):
+        xs = np.array([v for g, v in values if g == name])
+        assert [rows[name].q0, rows[name].q1, rows[name].q2] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.9])))

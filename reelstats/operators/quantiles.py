@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from reelstats.session import checkpoint_root
 
 DEFAULT_BUCKETS = 16
-# Distinct values up to which one task may hold a group's values in a
-# weighted exact percentile buffer (about 100 MB).
-DEFAULT_BUFFER_LIMIT = 2_000_000
+# Distinct values up to which one task holds a group's values in a weighted
+# exact percentile buffer (a few megabytes); larger groups use buckets.
+DEFAULT_BUFFER_LIMIT = 100_000
 
 
 def _bucket_of(value: Column, bounds: Column, lo: int, hi: int) -> Column:

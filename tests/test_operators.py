@@ -221,7 +221,7 @@ def test_validation_marks_copies_spread_over_partitions(spark):
     assert reasons == {(7, None): 1, (7, "repeat"): 499, (8, None): 1, (9, "unknown_movie"): 1}
 
 
-@pytest.mark.parametrize("limit", [0, 10, 2_000_000])
+@pytest.mark.parametrize("limit", [0, 10, 100_000])
 def test_quantile_paths_agree(spark, limit):
     import numpy as np
 

@@ -52,3 +52,36 @@ def test_batch_jobs_stay_on_the_jvm(spark, sf_dir):
 def test_no_join_is_hinted_to_broadcast_a_growing_table(spark, sf_dir):
     for job in (jobs.movie_statistics, jobs.user_top_movies, jobs.movie_popularity, jobs.validate_ratings):
         assert "broadcast" not in _optimized(job(spark, sf_dir)).lower().replace("broadcastexchange", ""), job.__name__
+
+
+def test_no_query_plans_a_cartesian_product(spark, sf_dir):
+    for job in (
+        jobs.movie_statistics,
+        jobs.user_top_movies,
+        jobs.user_activity_summary,
+        jobs.movie_popularity,
+        jobs.genre_top_movies,
+        jobs.user_genre_preferences,
+        jobs.validate_ratings,
+        jobs.rating_outliers,
+        jobs.movie_recommendations,
+        jobs.duplicate_rating_report,
+    ):
+        plan = _plan(job(spark, sf_dir))
+        assert "CartesianProduct" not in plan, job.__name__
+
+
+def test_per_user_numbering_has_no_window_over_raw_rows(spark, sf_dir):
+    plan = _plan(jobs.rank_user_ratings(spark, sf_dir))
+    assert "Window" not in plan
+    assert "MapInPandas" in plan
+
+
+def test_repeat_marking_windows_only_over_partition_counts(spark, sf_dir):
+    from reelstats.plans.quality import validate_ratings
+
+    validated = validate_ratings(load(spark, sf_dir, "ratings"), load(spark, sf_dir, "movies"))
+    optimized = _optimized(validated)
+    # The only window ranks per-partition counts, after an aggregate.
+    assert optimized.count("Window [") <= 1
+    assert "Aggregate" in optimized

@@ -70,9 +70,10 @@ def row_number_within(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order_by)
-    ordered = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys).checkpoint(eager=True)
+    # Without a fixed count, adaptive execution may merge adjacent small ranges.
+    ranged = df.repartitionByRange(partitions, *sort_keys) if partitions else df.repartitionByRange(*sort_keys)
+    ordered = ranged.sortWithinPartitions(*sort_keys).checkpoint(eager=True)
     keys = list(group)
 
     key_fields = [df.schema[k] for k in keys]

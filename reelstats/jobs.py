@@ -25,6 +25,7 @@ from reelstats.plans import movies as movie_plans
 from reelstats.plans import profile as profile_plans
 from reelstats.plans import quality as quality_plans
 from reelstats.plans import reports as report_plans
+from reelstats.plans import sessions as session_plans
 from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.session import load, scratch_dir, table_path
 from reelstats.sources.tables import read_table, row_count_frame, write_table
@@ -448,3 +449,8 @@ def rating_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating with the UTC calendar day of its epoch."""
     r = _ratings(spark, tables_dir)
     return r.select("UserID", "MovieID", "Timestamp", epoch_to_date("Timestamp").alias("rated_on"))
+
+
+def user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's rating sessions: bursts with no pause over 30 minutes."""
+    return session_plans.user_rating_sessions(_ratings(spark, tables_dir))

@@ -236,3 +236,22 @@ def test_quantile_paths_agree(spark, limit):
     for name in ("a", "b"):
         xs = np.array([v for g, v in values if g == name])
         assert [rows[name].q0, rows[name].q1, rows[name].q2] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.9])))
+
+
+def test_sessions_split_on_gaps_longer_than_the_limit(spark):
+    from reelstats.plans.sessions import user_rating_sessions
+
+    g = 1800
+    rows = [
+        (1, 10, 5, 0), (1, 11, 3, g), (1, 12, None, 2 * g), (1, 13, 4, 3 * g + 1),  # gap of exactly g stays
+        (1, 14, 4, 3 * g + 1), (1, 15, 2, 10 * g),  # a tie, then a long pause
+        (2, 10, 1, 5), (None, 10, 1, 5), (3, 10, 1, None),  # made-up odd rows
+    ]
+    df = spark.createDataFrame(rows, "UserID long, MovieID long, Rating int, Timestamp long")
+    got = {(r.UserID, r.session): (r.n_ratings, r.avg_rating, r.duration_minutes) for r in user_rating_sessions(df).collect()}
+    assert got == {
+        (1, 1): (3, 4.0, 60.0),
+        (1, 2): (2, 4.0, 0.0),
+        (1, 3): (1, 2.0, 0.0),
+        (2, 1): (1, 1.0, 0.0),
+    }

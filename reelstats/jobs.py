@@ -210,15 +210,15 @@ def validate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_valid(spark: SparkSession, validated: DataFrame, name: str) -> DataFrame:
-    root = scratch_dir(spark, f"validated_{name}")
-    checked = f"{root}/{name}_checked.parquet"
-    write_table(validated, checked)
-    stored = spark.read.parquet(checked)
-    write_table(stored.filter("reason IS NULL").drop("reason"), f"{root}/{name}_valid.parquet")
-    write_table(stored.filter("reason IS NOT NULL"), f"{root}/{name}_quarantine.parquet")
+    """Write valid rows and the quarantine in one pass, as the two partitions
+    ``quarantined=false`` (valid) and ``quarantined=true`` of one folder."""
+    path = f"{scratch_dir(spark, f'validated_{name}')}/{name}.parquet"
+    flagged = validated.withColumn("quarantined", validated["reason"].isNotNull())
+    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    stored = spark.read.parquet(path)
     for row in quality_plans.reason_counts(stored).collect():
         log.info("%s %s: %d rows", name, row["reason"] or "valid", row["n_rows"])
-    return stored
+    return stored.select(*validated.columns)
 
 
 def rating_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

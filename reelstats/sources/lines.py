@@ -46,7 +46,8 @@ def parse_movie_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     text = F.decode(F.col("line"), CATALOGUE_CHARSET)
     parsed = _text_lines(lines, text, keep)
-    fields = F.split(F.col("_text"), FIELD_SEPARATOR)
+    # Three fields are used; the fourth element holds whatever follows.
+    fields = F.split(F.col("_text"), FIELD_SEPARATOR, 4)
     return parsed.select(
         *keep,
         strict_int(_field(fields, 0), "int").alias("MovieId"),
@@ -58,7 +59,8 @@ def parse_movie_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def parse_rating_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rating lines to ``UserID, MovieID, Rating INT`` and the ``epoch`` BIGINT."""
     parsed = _text_lines(lines, F.col("line"), keep)
-    fields = F.split(F.col("_text"), FIELD_SEPARATOR)
+    # Four fields are used; the fifth element holds whatever follows.
+    fields = F.split(F.col("_text"), FIELD_SEPARATOR, 5)
     return parsed.select(
         *keep,
         strict_int(_field(fields, 0), "int").alias("UserID"),
@@ -88,7 +90,8 @@ def rating_line_status(lines: DataFrame) -> DataFrame:
     digits, the first three within 32 bits and the fourth within 64 bits.
     """
     text = strip_line(F.col("line"))
-    fields = F.split(text, FIELD_SEPARATOR)
+    # A fifth element means more than four fields, which is malformed.
+    fields = F.split(text, FIELD_SEPARATOR, 5)
     well_formed = (
         (F.size(fields) == 4)
         & strict_int(F.get(fields, 0), "int").isNotNull()

@@ -14,7 +14,7 @@ INT64 = (-(2**63), 2**63 - 1)
 
 
 def strip_line(text: str) -> str:
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     if text.endswith("\r"):
         text = text[:-1]

@@ -64,7 +64,7 @@ def test_movie_line_edge_cases(spark):
 def test_rating_line_edge_cases(spark):
     # Made-up feed lines with the usual kinds of damage.
     raw = [
-        "﻿1::2::3::972801000",
+        "\ufeff1::2::3::972801000",
         "1::2::3::972801000\r",
         "1::2::3::972801000\r\r",
         "UserID::MovieID::Rating::Timestamp",

@@ -166,3 +166,26 @@ def test_infer_line_types(spark):
     assert dict(df.dtypes) == {"UserID": "int", "MovieID": "int", "Rating": "int", "Timestamp": "bigint"}
     dirty = infer_line_types(rating_lines(spark, ["user1::2::4.5::1"]), ["UserID", "MovieID", "Rating", "Timestamp"])
     assert dict(dirty.dtypes) == {"UserID": "string", "MovieID": "int", "Rating": "double", "Timestamp": "int"}
+
+
+def test_command_line_exits_non_zero_on_missing_input(spark, tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = str(tmp_path)
+    _stage_raw(spark, root)
+    repo = str(Path(__file__).resolve().parents[1])
+    base = [sys.executable, "-m", "reelstats.cli", "lake-refresh", "--lake", f"{root}/lake"]
+    ok = subprocess.run(
+        base + ["--movie-lines", f"{root}/movie_lines.parquet", "--rating-lines", f"{root}/rating_lines.parquet"],
+        cwd=repo, capture_output=True, timeout=600,
+    )
+    assert ok.returncode == 0
+    before = sorted(os.listdir(f"{root}/lake/transformed/movies_statistics.parquet"))
+    failed = subprocess.run(
+        base + ["--movie-lines", f"{root}/movie_lines.parquet", "--rating-lines", f"{root}/missing.parquet"],
+        cwd=repo, capture_output=True, timeout=600,
+    )
+    assert failed.returncode == 1
+    assert sorted(os.listdir(f"{root}/lake/transformed/movies_statistics.parquet")) == before

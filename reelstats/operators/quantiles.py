@@ -7,7 +7,9 @@ as ids or epochs. Here the values are first counted per distinct value
 (map-side combined), the distinct values are cut into ordered buckets at
 approximate quantile boundaries, bucket totals give each bucket's offset,
 and a running sum inside each bucket gives every value's rank range. The
-counts are checkpointed once, so the input is scanned a single time. The
+counts are checkpointed once, so the input is scanned a single time; a group
+with few distinct values (at most ``DEFAULT_BUFFER_LIMIT``) is answered
+directly by a weighted exact ``percentile`` over its counts. The
 values at the wanted ranks are then picked with a broadcast join against
 the small table of target ranks.
 """

@@ -1,63 +1,67 @@
-"""Row numbers within groups that stay parallel when one group is huge.
-
-A window ``row_number`` sorts each group inside one task, so a group holding
-a third of all rows would be ranked by a single task. Here the rows are
-range-partitioned and sorted on (group, order) instead, which splits a large
-group over many partitions. The sorted rows are checkpointed so partitions
-stay fixed, each partition reports the sizes of its first and last group
-(at most two rows per partition), and the numbers then run inside each
-partition with the offset of any group that started in earlier partitions.
+"""Positions and running totals that stay parallel when one group is huge.
+
+A window over a group, or over a whole table, runs inside one task. Here rows
+are range-partitioned and sorted instead, so that equal groups may span many
+partitions. Every row keeps the number of its partition and its place in it
+as ordinary columns of a checkpointed table, and what earlier partitions hold
+is added from a table with one row per partition. All of it runs on Spark
+built-ins, so values of every column pass through unchanged, and the numbers
+do not depend on how later steps arrange the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from reelstats.session import checkpoint_root
 
+PART, PLACE = "_range_part", "_range_place"
+_PLACE_BITS = 33
 
-def _same(a, b) -> bool:
-    return (pd.isna(a) and pd.isna(b)) or (not pd.isna(a) and not pd.isna(b) and a == b)
 
+def in_order(df: DataFrame, order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` spread in ``order_by`` order and written to the checkpoint folder.
 
-def _same_key(a: tuple | None, b: tuple | None) -> bool:
-    return a is not None and b is not None and all(_same(x, y) for x, y in zip(a, b))
+    Adds ``_range_part``, the partition a row was sorted into, and
+    ``_range_place``, its 0-based place there. Partitions follow one another
+    in ``order_by`` order.
+    """
+    checkpoint_root(df.sparkSession)
+    # Without a fixed count, adaptive execution may merge adjacent small ranges.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    place = F.monotonically_increasing_id()  # the partition in the upper bits, the row in the lower ones
+    placed = ranged.sortWithinPartitions(*order_by).withColumn(PLACE, place).checkpoint(eager=True)
+    row_mask = F.lit((1 << _PLACE_BITS) - 1)
+    return placed.withColumn(PART, F.shiftright(PLACE, _PLACE_BITS)).withColumn(PLACE, F.col(PLACE).bitwiseAND(row_mask))
 
 
-def _group_starts(pdf: pd.DataFrame, keys: Sequence[str]) -> pd.Series:
-    """True on the first row of every run of equal keys (NULL equals NULL)."""
-    start = pd.Series(False, index=pdf.index)
-    for k in keys:
-        col = pdf[k]
-        prev = col.shift()
-        both_null = col.isna() & prev.isna()
-        start |= (col != prev) & ~both_null
-    start.iloc[0] = True
-    return start
+def _earlier_parts(per_part: DataFrame, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over all earlier partitions; one row per partition."""
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    return per_part.select(PART, F.coalesce(F.sum(value).over(before), F.lit(0)).alias(name))
 
 
-def _number_batches(
-    batches: Iterator[pd.DataFrame], keys: Sequence[str], name: str, carry_key: tuple | None, carry_n: int
-) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        starts = _group_starts(pdf, keys)
-        run = starts.cumsum()
-        numbers = pdf.groupby(run).cumcount() + 1
-        first_key = tuple(pdf[k].iloc[0] for k in keys)
-        if _same_key(first_key, carry_key):
-            numbers = numbers + (run == 1) * carry_n
-        pdf = pdf.assign(**{name: numbers.astype("int32")})
-        carry_key = tuple(pdf[k].iloc[-1] for k in keys)
-        carry_n = int(numbers.iloc[-1])
-        yield pdf
+def number_rows(df: DataFrame, order_by: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = 0, 1, 2, ... over the whole table in ``order_by`` order."""
+    placed = in_order(df, order_by, partitions)
+    counts = _earlier_parts(placed.groupBy(PART).agg(F.count(F.lit(1)).alias("_n")), "_n", "_before")
+    numbered = placed.join(F.broadcast(counts), PART)  # one row per partition
+    return numbered.withColumn(name, F.col("_before") + F.col(PLACE)).drop(PART, PLACE, "_before")
+
+
+def running_total(
+    df: DataFrame, order_by: Sequence[Column], value: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """``df`` with ``name`` = the sum of ``value`` over all rows up to and including this one."""
+    placed = in_order(df, order_by, partitions)
+    sums = _earlier_parts(placed.groupBy(PART).agg(F.sum(value).alias("_n")), "_n", "_before")
+    within = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.withColumn(name, F.sum(value).over(within)).join(F.broadcast(sums), PART)  # one row per partition
+    return summed.withColumn(name, F.col("_before") + F.col(name)).drop(PART, PLACE, "_before")
 
 
 def row_number_within(
@@ -68,80 +72,19 @@ def row_number_within(
     Ties get distinct numbers and a NULL group key is one group, as with a
     ``row_number`` window, but no group is confined to one task.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order_by)
-    # Without a fixed count, adaptive execution may merge adjacent small ranges.
-    ranged = df.repartitionByRange(partitions, *sort_keys) if partitions else df.repartitionByRange(*sort_keys)
-    ordered = ranged.sortWithinPartitions(*sort_keys).checkpoint(eager=True)
-    keys = list(group)
-
-    key_fields = [df.schema[k] for k in keys]
-    edge_schema = T.StructType(
-        [
-            T.StructField("_part", T.IntegerType()),
-            T.StructField("_edge", T.StringType()),
-            *[T.StructField(f.name, f.dataType) for f in key_fields],
-            T.StructField("_n", T.LongType()),
-            T.StructField("_whole", T.BooleanType()),
-        ]
+    placed = in_order(df, [F.col(g).asc_nulls_first() for g in group] + list(order_by), partitions)
+    local = F.row_number().over(Window.partitionBy(PART, *group).orderBy(PLACE))
+    earlier = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy(PART, *group)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first"))
+        .withColumn("_before", F.sum("_n").over(earlier))
+        # Only the group a partition begins with can have rows in earlier ones: at most one row per partition.
+        .filter((F.col("_first") == 0) & F.col("_before").isNotNull())
+        .select(F.col(PART).alias("_of"), *[F.col(g).alias(f"_key_{i}") for i, g in enumerate(group)], "_before")
     )
-
-    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        first_key, first_n, last_key, last_n, whole = None, 0, None, 0, True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            sizes = _group_starts(pdf, keys).cumsum().value_counts().sort_index()
-            b_first = tuple(pdf[k].iloc[0] for k in keys)
-            b_last = tuple(pdf[k].iloc[-1] for k in keys)
-            if first_key is None:
-                first_key, first_n = b_first, int(sizes.iloc[0])
-                last_key, last_n, whole = b_last, int(sizes.iloc[-1]), len(sizes) == 1
-                continue
-            continuing = _same_key(b_first, last_key)
-            if whole and continuing:
-                first_n += int(sizes.iloc[0])
-            if continuing and len(sizes) == 1:
-                last_n += int(sizes.iloc[0])
-            else:
-                last_key, last_n, whole = b_last, int(sizes.iloc[-1]), False
-        if first_key is None:
-            return
-        yield pd.DataFrame(
-            {
-                "_part": [part, part],
-                "_edge": ["first", "last"],
-                **{k: [first_key[i], last_key[i]] for i, k in enumerate(keys)},
-                "_n": [first_n, last_n],
-                "_whole": [whole, whole],
-            }
-        )
-
-    # At most two rows per partition reach the driver.
-    boundary = sorted(ordered.mapInPandas(edges, edge_schema).collect(), key=lambda r: (r["_part"], r["_edge"] != "first"))
-    offsets: dict[int, tuple[tuple, int]] = {}
-    by_part: dict[int, dict[str, tuple]] = {}
-    for r in boundary:
-        by_part.setdefault(r["_part"], {})[r["_edge"]] = (tuple(r[k] for k in keys), r["_n"], r["_whole"])
-    carry_key, carry_n = None, 0
-    for part in sorted(by_part):
-        (first_key, first_n, whole), (last_key, last_n, _) = by_part[part]["first"], by_part[part]["last"]
-        continuing = _same_key(first_key, carry_key)
-        if continuing:
-            offsets[part] = (first_key, carry_n)
-        if whole and continuing:
-            carry_n += first_n
-        else:
-            carry_key, carry_n = last_key, last_n
-
-    out_schema = T.StructType([*df.schema.fields, T.StructField(name, T.IntegerType(), False)])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        # ``offsets`` holds at most one entry per partition and travels with the function.
-        start_key, start_n = offsets.get(part, (None, 0))
-        yield from _number_batches(batches, keys, name, start_key, start_n)
-
-    return ordered.mapInPandas(number, out_schema)
+    same = F.col(PART) == F.col("_of")
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_key_{i}"))
+    joined = placed.withColumn(name, local).join(F.broadcast(carried), same, "left")
+    return joined.withColumn(name, (F.col(name) + F.coalesce("_before", F.lit(0))).cast("int")).select(*df.columns, name)

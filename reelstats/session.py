@@ -30,23 +30,22 @@ def build_session(app_name: str = "reelstats", master: str | None = None, shuffl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder in which the session keeps checkpoints, shared by the cluster.
 
-    When the session has none (a local run or a test), a fresh local folder
-    is created and registered as the checkpoint folder.
+    It is the one set with ``spark.checkpoint.dir`` or ``setCheckpointDir``.
+    A local session without either gets a new temporary folder; on a cluster
+    that would be lost to other machines, so there it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="reelstats-")
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local[") and context.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+            root = tempfile.mkdtemp(prefix="reelstats-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

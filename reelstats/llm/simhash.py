@@ -31,7 +31,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 _CHUNK = 1 << 16
-_VARIANTS_PER_PARTITION = 2_000_000
+_VARIANTS_PER_PARTITION = 4_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -286,7 +286,7 @@ def score(docs: DataFrame, learn: str) -> DataFrame:
     passes = _passes(model)
     for i, group in enumerate(passes):
         some = model.filter(F.col("first").isin(group)).select("sequences", "scores").collect()
-        keys, logs = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*some), (np.uint64, np.float32)))
+        keys, logs = (np.frombuffer(b"".join(c), t) for c, t in zip(list(zip(*some)) or [(), ()], (np.uint64, np.float32)))
         order = np.argsort(keys)
         sent = spark.sparkContext.broadcast((keys[order], logs[order]))
         rows = rows.mapInArrow(_scored(sent, known if i == 0 else None, last=i == len(passes) - 1), rows.schema)

@@ -19,8 +19,9 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-# Largest epoch (in seconds) whose microsecond count fits in 64 bits.
+# Largest epoch (in seconds) whose microsecond count fits in 64 bits, and the largest whose day number fits in 32.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
+_MAX_DATE_SECONDS = (2**31 - 1) * 86400
 
 _INT_TEXT = r"\A-?[0-9]+\z"
 
@@ -36,7 +37,7 @@ def epoch_to_timestamp(epoch: Column | str) -> Column:
     to represent becomes NULL instead of failing the whole job.
     """
     e = _col(epoch).cast("long")
-    return F.when(F.abs(e) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(e))
+    return F.when(e.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(e))
 
 
 def _floor_div(e: Column, unit: int) -> Column:
@@ -44,8 +45,12 @@ def _floor_div(e: Column, unit: int) -> Column:
 
 
 def epoch_to_date(epoch: Column | str) -> Column:
-    """Epoch seconds to the UTC calendar day, by floor division by 86400."""
+    """Epoch seconds to the UTC calendar day, by floor division by 86400.
+
+    NULL for an epoch beyond the days that a date can hold.
+    """
     e = _col(epoch).cast("long")
+    e = F.when(e.between(-_MAX_DATE_SECONDS, _MAX_DATE_SECONDS), e)
     return F.date_from_unix_date(_floor_div(e, 86400).cast("int"))
 
 
@@ -68,6 +73,7 @@ def epoch_to_hour_of_day(epoch: Column | str) -> Column:
 def epoch_to_hour_start(epoch: Column | str) -> Column:
     """Start of the UTC hour containing the epoch seconds, as a timestamp."""
     e = _col(epoch).cast("long")
+    e = F.when(e.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), e)
     return epoch_to_timestamp(e - F.pmod(e, F.lit(3600)))
 
 
@@ -119,8 +125,8 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Sum of integers without overflow or order-dependent rounding."""
-    return F.sum(_col(value).cast("decimal(38,0)"))
+    """Sum without overflow or order-dependent rounding, of numbers with up to four decimals."""
+    return F.sum(_col(value).cast("decimal(38,4)"))
 
 
 def trim_whitespace(text: Column | str) -> Column:

@@ -14,9 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.columns import epoch_to_date, epoch_to_timestamp
-from reelstats.operators.aggregates import group_mean as mean_per_group
-from reelstats.operators.aggregates import rating_summary as summarise_ratings
-from reelstats.operators.aggregates import value_counts as count_values
+from reelstats.operators import aggregates
 from reelstats.plans import catalogue as catalogue_plans
 from reelstats.plans import genres as genre_plans
 from reelstats.plans import lake as lake_plans
@@ -68,7 +66,7 @@ def user_top_movies_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie id: max, min and rounded mean rating."""
-    return summarise_ratings(_ratings(spark, tables_dir).select("MovieID", "Rating"))
+    return aggregates.rating_summary(_ratings(spark, tables_dir).select("MovieID", "Rating"))
 
 
 def top_three_ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,12 +208,13 @@ def validate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_valid(spark: SparkSession, validated: DataFrame, name: str) -> DataFrame:
-    """Write valid rows and the quarantine in one pass, as the two partitions
-    ``quarantined=false`` (valid) and ``quarantined=true`` of one folder."""
-    path = f"{scratch_dir(spark, f'validated_{name}')}/{name}.parquet"
-    flagged = validated.withColumn("quarantined", validated["reason"].isNotNull())
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    stored = spark.read.parquet(path)
+    """Write two tables, ``<name>_valid`` and ``<name>_quarantine``, and return both together."""
+    root = scratch_dir(spark, f"validated_{name}")
+    validated = validated.checkpoint()
+    parts = {"valid": validated.filter("reason is null"), "quarantine": validated.filter("reason is not null")}
+    for part, rows in parts.items():
+        rows.write.mode("overwrite").parquet(f"{root}/{name}_{part}.parquet")
+    stored = spark.read.schema(validated.schema).parquet(*[f"{root}/{name}_{part}.parquet" for part in parts])
     for row in quality_plans.reason_counts(stored).collect():
         log.info("%s %s: %d rows", name, row["reason"] or "valid", row["n_rows"])
     return stored.select(*validated.columns)
@@ -431,12 +430,12 @@ def sink_parquet_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded mean rating per movie id, NULL ids dropped."""
-    return mean_per_group(_ratings(spark, tables_dir), "MovieID", "Rating", "avg_rating")
+    return aggregates.group_mean(_ratings(spark, tables_dir), "MovieID", "Rating", "avg_rating")
 
 
 def rating_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per distinct non-NULL score."""
-    return count_values(_ratings(spark, tables_dir), "Rating", "n")
+    return aggregates.value_counts(_ratings(spark, tables_dir), "Rating", "n")
 
 
 def rating_instants(spark: SparkSession, tables_dir: str) -> DataFrame:

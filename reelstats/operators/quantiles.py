@@ -4,47 +4,26 @@ column in one place.
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not scale to high-cardinality columns such
 as ids or epochs. Here the values are first counted per distinct value
-(map-side combined), the distinct values are cut into ordered buckets at
-approximate quantile boundaries, bucket totals give each bucket's offset,
-and a running sum inside each bucket gives every value's rank range. The
-counts are checkpointed once, so the input is scanned a single time; a group
-with few distinct values (at most ``DEFAULT_BUFFER_LIMIT``) is answered
-directly by a weighted exact ``percentile`` over its counts. The
-values at the wanted ranks are then picked with a broadcast join against
-the small table of target ranks.
+(map-side combined). The distinct values are sorted over many partitions, and
+a running total of the counts gives each value's range of ranks. The values
+at the wanted ranks are then picked with a broadcast join against the small
+table of target ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.numbering import running_total
 from reelstats.session import checkpoint_root
 
-DEFAULT_BUCKETS = 16
-# Distinct values up to which one task holds a group's values in a weighted
-# exact percentile buffer (a few megabytes); larger groups use buckets.
-DEFAULT_BUFFER_LIMIT = 100_000
-
-
-def _bucket_of(value: Column, bounds: Column, lo: int, hi: int) -> Column:
-    """Bucket k in [lo, hi) of ``value``: the number of boundaries below it,
-    found by binary search as nested conditions that stay in generated code."""
-    if hi - lo == 1:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value <= bounds[mid - 1], _bucket_of(value, bounds, lo, mid)).otherwise(
-        _bucket_of(value, bounds, mid, hi)
-    )
-
-
 def distinct_value_counts(long_df: DataFrame, group: str = "column_name", value: str = "value") -> DataFrame:
     """``group, value, _cnt``: rows per distinct non-NULL value, checkpointed.
 
-    The counts feed several branches (boundaries, bucket totals, ranks,
-    tail counts); writing them once to the shared checkpoint folder keeps
+    The counts feed several branches (ranks, tail counts); writing them once to the shared checkpoint folder keeps
     the input to a single scan.
     """
     counts = long_df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -57,7 +36,6 @@ def exact_quantiles(
     probabilities: Sequence[float],
     group: str = "column_name",
     value: str = "value",
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Per group, the ``probabilities`` quantiles of ``value`` as columns
     ``q0, q1, ...``, by linear interpolation between closest ranks (the
@@ -65,91 +43,33 @@ def exact_quantiles(
     without values are absent.
     """
     counts = distinct_value_counts(long_df, group, value)
-    return quantiles_from_counts(counts, probabilities, group, value, buckets)
+    return quantiles_from_counts(counts, probabilities, group, value)
 
 
 def quantiles_from_counts(
-    counts: DataFrame,
-    probabilities: Sequence[float],
-    group: str = "column_name",
-    value: str = "value",
-    buckets: int = DEFAULT_BUCKETS,
-    buffer_limit: int = DEFAULT_BUFFER_LIMIT,
-) -> DataFrame:
-    """``exact_quantiles`` from the result of ``distinct_value_counts``.
-
-    Groups with at most ``buffer_limit`` distinct values are answered by
-    Spark's exact ``percentile`` weighted by the counts, whose buffer holds
-    one entry per distinct value and is therefore bounded by that check;
-    larger groups go through the bucketed running sums.
-    """
-    sizes = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_distinct")).collect()
-    small = [r[group] for r in sizes if r["_distinct"] <= buffer_limit]
-    large = [r[group] for r in sizes if r["_distinct"] > buffer_limit]
-    parts = []
-    if small:
-        weighted = counts.filter(F.col(group).isin(small)).groupBy(group).agg(
-            F.percentile(value, list(probabilities), F.col("_cnt")).alias("_q")
-        )
-        parts.append(weighted.select(group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probabilities))]))
-    if large:
-        subset = counts.filter(F.col(group).isin(large))
-        parts.append(_bucketed_quantiles(subset, probabilities, group, value, buckets))
-    if not parts:
-        return _bucketed_quantiles(counts, probabilities, group, value, buckets)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
-def _bucketed_quantiles(
-    counts: DataFrame, probabilities: Sequence[float], group: str, value: str, buckets: int
+    counts: DataFrame, probabilities: Sequence[float], group: str = "column_name", value: str = "value"
 ) -> DataFrame:
-    # Ordered bucket boundaries per group from approximate quantiles of the
-    # distinct values: at most ``buckets - 1`` numbers per group.
-    cuts = [k / buckets for k in range(1, buckets)]
-    bounds = counts.groupBy(group).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_bounds"))
-    bucketed = counts.join(F.broadcast(bounds), group).select(
-        group, value, "_cnt", _bucket_of(F.col(value), F.col("_bounds"), 0, buckets).alias("_bucket")
-    )
-
-    totals = bucketed.groupBy(group, "_bucket").agg(F.sum("_cnt").alias("_bucket_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(group)
-    offsets = totals.select(
-        group,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_n").over(whole).alias("_n"),
-    )
-
-    # Rank range [_lo_rank, _hi_rank) of each distinct value, 0-based.
-    running = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.join(F.broadcast(offsets), [group, "_bucket"]).select(
-        group,
-        value,
-        (F.col("_offset") + F.sum("_cnt").over(running)).alias("_hi_rank"),
-        "_cnt",
-    )
-    ranked = ranked.withColumn("_lo_rank", F.col("_hi_rank") - F.col("_cnt"))
+    """``exact_quantiles`` from the result of ``distinct_value_counts``."""
+    summed = running_total(counts, [F.col(group), F.col(value)], "_cnt", "_upto")
+    groups = summed.groupBy(group).agg(F.sum("_cnt").alias("_n"), F.max("_upto").alias("_end"))
+    n_per_group = groups.select(group, "_n", (F.col("_end") - F.col("_n")).alias("_start"))
 
     # Target ranks: floor and ceiling of (n - 1) * p for every probability.
-    n_per_group = offsets.select(group, "_n").distinct()
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    targets = n_per_group.select(group, "_n", F.posexplode(probs).alias("_q", "_p"))
+    targets = n_per_group.select(group, "_n", "_start", F.posexplode(probs).alias("_q", "_p"))
     targets = targets.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p"))
     targets = targets.select(
         group,
         "_q",
         "_h",
+        "_start",
         F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))).alias("_rank"),
     ).distinct()
+    targets = targets.select(F.col(group).alias("_of"), "_q", "_h", "_rank", (F.col("_start") + F.col("_rank")).alias("_at"))
 
-    picked = ranked.join(
-        F.broadcast(targets),
-        (ranked[group] == targets[group]) & (targets["_rank"] >= ranked["_lo_rank"]) & (targets["_rank"] < ranked["_hi_rank"]),
-    ).select(ranked[group].alias(group), "_q", "_h", "_rank", F.col(value).cast("double").alias("_v"))
+    reached = (F.col("_at") < F.col("_upto")) & (F.col("_at") >= F.col("_upto") - F.col("_cnt"))
+    picked = summed.join(F.broadcast(targets), (F.col(group) == F.col("_of")) & reached)
+    picked = picked.select(group, "_q", "_h", "_rank", F.col(value).cast("double").alias("_v"))
 
     per_q = picked.groupBy(group, "_q").agg(
         F.first("_h").alias("_h"),

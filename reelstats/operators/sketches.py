@@ -1,62 +1,16 @@
-"""Bounded-memory sketches.
-
-``frequent_items`` finds the heaviest keys in one pass with Misra-Gries
-summaries: every partition keeps at most ``capacity`` counters, the
-summaries are shuffled (at most ``capacity`` rows per partition) and
-added up. Each summed counter underestimates the true count by at most
-N / (capacity + 1), with N the number of non-NULL keys, so the heavy keys
-and their counts come out within that bound whatever the skew.
-"""
+"""The heaviest keys of a column from a sketch of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Reduce exact partition counts to at most ``capacity`` counters.
-
-    Subtracting the (capacity + 1)-th largest count from all counters and
-    keeping the positive ones is the Misra-Gries summary of the partition.
-    """
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
-    reduced = ordered.iloc[:capacity] - cut
-    return reduced[reduced > 0]
 
 
-def frequent_items(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
-    """Misra-Gries estimates ``<column>, n_est`` for the heavy keys of ``column``.
+def frequent_items(df: DataFrame, column: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-NULL values as ``<column>, n_est``.
 
-    Every estimate is at most the true count and at least the true count
-    minus N / (capacity + 1).
+    One pass over the data keeps ``tracked`` counters at most, whatever the
+    number of distinct values; counts are exact while there are no more.
     """
-    key_type = df.schema[column].dataType
-    integral = isinstance(key_type, T.IntegralType)
-    out_schema = T.StructType([T.StructField(column, key_type), T.StructField("n_est", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        for batch in batches:
-            keys = batch[column].dropna()
-            if integral:
-                keys = keys.astype("int64")
-            counts = keys.value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-            # Keep memory bounded within the partition as well.
-            if len(totals) > 4 * capacity:
-                totals = _misra_gries(totals, capacity)
-        if totals is None or totals.empty:
-            return
-        summary = _misra_gries(totals, capacity)
-        yield pd.DataFrame({column: summary.index.values, "n_est": summary.values.astype("int64")})
-
-    summaries = df.select(column).mapInPandas(summarise, out_schema)
-    return summaries.groupBy(column).agg(F.sum("n_est").cast("long").alias("n_est"))
+    top = df.filter(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("n_est"))

@@ -60,16 +60,19 @@ def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .groupBy("UserID", "MovieID")
         .agg(F.count(F.lit(1)).alias("n"), exact_sum("Rating").alias("total"))
     )
-    listed = movies.select(F.col("MovieId").alias("_listed_id")).distinct()
-    counted = per_pair.join(listed, per_pair["MovieID"] == listed["_listed_id"], "left_semi")
-    user_totals = counted.groupBy("UserID").agg(F.sum("n").alias("_user_n"))
-    genres = movie_genres(movies).withColumnRenamed("MovieId", "_genre_id")
+    # One row per movie with all its genres, so that one join serves both counts.
+    tokens = F.array_distinct(F.flatten(F.collect_list(F.coalesce(genre_tokens("Genres"), F.array().cast("array<string>")))))
+    genres = movies.groupBy(F.col("MovieId").alias("_genre_id")).agg(tokens.alias("genres"))
+    counted = per_pair.join(genres, per_pair["MovieID"] == genres["_genre_id"])
+    # The NULL genre stands for all of a user's ratings.
+    with_all = F.explode(F.concat("genres", F.array(F.lit(None).cast("string")))).alias("genre")
     by_genre = (
-        counted.join(genres, counted["MovieID"] == genres["_genre_id"], "inner")
+        counted.select("UserID", "n", "total", with_all)
         .groupBy("UserID", "genre")
         .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("_total"))
     )
-    joined = by_genre.join(user_totals, "UserID")
+    user_n = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("UserID"))
+    joined = by_genre.withColumn("_user_n", user_n).filter(F.col("genre").isNotNull())
     return joined.select(
         "UserID",
         "genre",

@@ -83,10 +83,9 @@ def approx_rating_quantiles_per_movie(ratings: DataFrame, accuracy: int = 1000)
     return per_movie.select("MovieID", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_most_rated_movies(ratings: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The ``k`` most-rated movie ids with Misra-Gries count estimates."""
-    estimates = frequent_items(ratings, "MovieID", capacity)
-    return estimates.orderBy(F.col("n_est").desc(), F.col("MovieID").asc()).limit(k)
+def approx_most_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-rated movie ids with estimated counts."""
+    return frequent_items(ratings, "MovieID", k).orderBy(F.col("n_est").desc(), F.col("MovieID").asc())
 
 
 # The same results stated in SQL over the ratings table. Quartiles interpolate linearly

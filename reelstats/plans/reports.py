@@ -190,7 +190,7 @@ def valid_rating_totals(ratings: DataFrame) -> DataFrame:
     """Per non-NULL movie id: ``n`` valid (1..5) ratings, their exact sum
     ``total`` and sum of squares ``total_sq``."""
     valid = ratings.filter(F.col("MovieID").isNotNull() & _valid_rating())
-    r = F.col("Rating").cast("long")
+    r = F.col("Rating").cast("double")  # exact for whole and half stars
     return valid.groupBy("MovieID").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(r).alias("total"),
@@ -270,7 +270,7 @@ def best_movie_per_release_year(movies: DataFrame, ratings: DataFrame, min_votes
     per_movie = (
         ratings.filter(F.col("Rating").isNotNull() & F.col("MovieID").isNotNull())
         .groupBy(F.col("MovieID").alias("_rated_id"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("Rating").cast("long")).alias("_total"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("Rating").cast("double")).alias("_total"))
     )
     listed = movies.select("MovieId", "Title", extract_year("Title").alias("Year")).filter(F.col("Year").isNotNull())
     joined = listed.join(per_movie, listed["MovieId"] == per_movie["_rated_id"], "inner")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reelstats import jobs
+from reelstats.plans import genres, quality
 from reelstats.plans import movies as movie_plans
 from reelstats.session import load
 
@@ -71,10 +72,27 @@ def test_no_query_plans_a_cartesian_product(spark, sf_dir):
         assert "CartesianProduct" not in plan, job.__name__
 
 
-def test_per_user_numbering_has_no_window_over_raw_rows(spark, sf_dir):
-    plan = _plan(jobs.rank_user_ratings(spark, sf_dir))
-    assert "Window" not in plan
-    assert "MapInPandas" in plan
+def test_per_user_numbering_splits_a_user_over_partitions(spark, sf_dir):
+    plan = _optimized(jobs.rank_user_ratings(spark, sf_dir))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    # A window covers a user's rows in one range partition, or one row per user and partition.
+    assert windows and all("_range_part" in line for line in windows)
+    assert "MapInPandas" not in plan
+
+
+def test_joins_on_the_popular_movie_end_in_a_shuffle(spark, sf_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        movies, ratings = load(spark, sf_dir, "movies"), load(spark, sf_dir, "ratings")
+        for df in (quality.validate_ratings(ratings, movies), genres.user_genre_preferences(ratings, movies)):
+            plan = _plan(df)
+            assert plan.count("SortMergeJoin") == 1
+            # What stands above the join in the printed tree comes after it.
+            above = plan[: plan.index("SortMergeJoin")]
+            assert "Exchange hashpartitioning(UserID" in above
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_repeat_marking_windows_only_over_partition_counts(spark, sf_dir):

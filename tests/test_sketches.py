@@ -80,5 +80,5 @@ def test_frequent_items_on_skewed_partitions(spark):
     # One key holds a third of the rows; the rest is a long tail.
     rows = [(1,)] * 3000 + [(k,) for k in range(2, 6002)]
     df = spark.createDataFrame(rows, "k long").repartition(7)
-    est = {r.k: r.n_est for r in frequent_items(df, "k", capacity=50).collect()}
-    assert 3000 - len(rows) / 51 <= est[1] <= 3000
+    est = {r.k: r.n_est for r in frequent_items(df, "k", k=3, tracked=200).collect()}
+    assert len(est) <= 3 and 3000 <= est[1] <= 3000 + len(rows) / 100

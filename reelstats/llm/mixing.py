@@ -22,6 +22,8 @@ from reelstats.session import checkpoint_root, load
 #: Weights per phase: a strong start that fades, a late rise, and an even one. Their means are 5, 2 and 1.
 SCHEDULES = ((6.0, 5.0, 4.0), (1.0, 2.0, 3.0), (1.0, 1.0, 1.0))
 MAX_EPOCHS = 3
+#: Sources up to which their table, a few hundred bytes for each, is sent to all tasks.
+SMALL_TABLE = 100_000
 
 
 def source_targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -80,7 +82,9 @@ def curriculum(
     order = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
     lined_up = running_total(sizes, order, "size", "end").withColumn("start", F.col("end") - F.col("size"))
     first = lined_up.groupBy(F.col("source").alias("at")).agg(F.min("start").alias("source_start"))
-    targets = targets.join(first, F.col("of").eqNullSafe(F.col("at")))
+    targets = targets.join(first, F.col("of").eqNullSafe(F.col("at"))).checkpoint()
+    if targets.count() <= SMALL_TABLE:
+        targets = F.broadcast(targets)  # else a join that adaptive execution splits where a source is large
     rows = lined_up.join(targets, F.col("source").eqNullSafe(F.col("of")))
 
     wanted = F.round("target").cast("long")

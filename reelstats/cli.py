@@ -1,7 +1,7 @@
 """Command-line entry points for the lake jobs.
 
-    python -m reelstats.cli lake-refresh --movie-lines PATH --rating-lines PATH --lake PATH
-    python -m reelstats.cli movie-statistics --tables PATH
+    python -m reelstats.cli lake-refresh --movie-lines PATH --rating-lines PATH --lake PATH [--text-files]
+    python -m reelstats.cli movie-statistics --tables PATH --output PATH
 
 Each command runs in one Spark application, stops at the first failure and
 exits with status 1, so a scheduler does not carry on over stale tables.
@@ -13,8 +13,8 @@ import argparse
 import logging
 import sys
 
-from reelstats.plans.lake import refresh_lake
-from reelstats.session import build_session
+from reelstats.plans.lake import publish_movie_statistics, refresh_lake
+from reelstats.session import build_session, load
 
 log = logging.getLogger("reelstats")
 
@@ -26,21 +26,22 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--movie-lines", required=True)
     refresh.add_argument("--rating-lines", required=True)
     refresh.add_argument("--lake", required=True)
+    refresh.add_argument("--text-files", action="store_true", help="the lines are delimited text files, not Parquet tables")
     stats = sub.add_parser("movie-statistics", help="publish per-movie statistics from a tables folder")
     stats.add_argument("--tables", required=True)
+    stats.add_argument("--output", required=True, help="table to write, replacing any earlier copy")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session("reelstats-" + args.command)
     try:
         if args.command == "lake-refresh":
-            counts = refresh_lake(spark, args.movie_lines, args.rating_lines, args.lake)
+            counts = refresh_lake(spark, args.movie_lines, args.rating_lines, args.lake, args.text_files)
             for name, n in counts.items():
                 log.info("%s: %d rows written", name, n)
         else:
-            from reelstats import jobs
-
-            jobs.movie_statistics(spark, args.tables)
+            movies, ratings = load(spark, args.tables, "movies"), load(spark, args.tables, "ratings")
+            publish_movie_statistics(movies, ratings, args.output)
     except Exception:
         log.exception("%s failed", args.command)
         return 1

@@ -23,6 +23,7 @@ from reelstats.plans import movies as movie_plans
 from reelstats.plans import profile as profile_plans
 from reelstats.plans import quality as quality_plans
 from reelstats.plans import reports as report_plans
+from reelstats.plans import retention as retention_plans
 from reelstats.plans import sessions as session_plans
 from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.session import load, scratch_dir, table_path
@@ -149,9 +150,8 @@ def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_lines_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw rating feed split into fields with types inferred from the data."""
-    names = ["UserID", "MovieID", "Rating", "Timestamp"]
-    return lake_plans.infer_line_types(_rating_lines(spark, tables_dir), names, keep=("source_file", "line_no"))
+    """Both raw feeds split into fields with types inferred from the data."""
+    return lake_plans.infer_feeds(_movie_lines(spark, tables_dir), _rating_lines(spark, tables_dir), ("source_file", "line_no"))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +175,11 @@ def movie_title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue_plans.movie_title_changes(_movies(spark, tables_dir), _movie_lines(spark, tables_dir))
 
 
+def movie_catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every movie's title and genres, with its period."""
+    return catalogue_plans.movie_catalogue_history(_movies(spark, tables_dir), _movie_lines(spark, tables_dir))
+
+
 def late_catalogued_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movies that only later deliveries add to the catalogue."""
     return catalogue_plans.late_catalogued_movies(
@@ -268,6 +273,11 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_plans.user_activity_summary(_ratings(spark, tables_dir))
 
 
+def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month in which users began: the share still rating in every later month."""
+    return retention_plans.user_cohort_retention(_ratings(spark, tables_dir))
+
+
 def movie_star_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie: counts of each star value."""
     return report_plans.movie_star_distribution(_ratings(spark, tables_dir))

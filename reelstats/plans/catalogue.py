@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelstats.session import checkpoint_root
 from reelstats.sources.lines import parse_movie_lines
@@ -103,6 +104,35 @@ def movie_title_changes(movies: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def movie_catalogue_history(movies: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every version of every movie with the period in which it was current.
+
+    The catalogue's row is the first version, since always; of several rows
+    the smallest title, then genres, counts. A delivery starts a version where
+    it changes title or genres; of lines that arrive together the last counts.
+    The current version has no ``valid_to``.
+    """
+    # NULL sorts last, hence the flags in front.
+    smallest = F.min(F.struct(F.col("Title").isNull(), "Title", F.col("Genres").isNull(), "Genres")).alias("_fields")
+    listed = movies.groupBy("MovieId").agg(smallest)
+    listed = listed.select("MovieId", F.lit(None).cast("timestamp").alias("valid_from"), "_fields.Title", "_fields.Genres")
+    delivered = parsed_catalogue_lines(lines).groupBy("MovieId", F.col("received_at").alias("valid_from"))
+    delivered = delivered.agg(F.max_by(F.struct("Title", "Genres"), F.struct("source_file", "line_no")).alias("_fields"))
+    states = listed.unionByName(delivered.select("MovieId", "valid_from", "_fields.Title", "_fields.Genres"))
+    in_order = Window.partitionBy("MovieId").orderBy(F.col("valid_from").asc_nulls_first())
+    fields = F.struct("Title", "Genres")
+    begins = (F.row_number().over(in_order) == 1) | ~fields.eqNullSafe(F.lag(fields).over(in_order))
+    versions = states.withColumn("_begins", begins).filter("_begins")
+    return versions.select(
+        "MovieId",
+        F.row_number().over(in_order).alias("version"),
+        "Title",
+        "Genres",
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )
+
+
 def late_catalogued_movies(ratings: DataFrame, movies: DataFrame, lines: DataFrame) -> DataFrame:
     """Ids added by deliveries, absent from the catalogue, already rated:
     ``MovieId, Title, n_ratings, first_listed``."""

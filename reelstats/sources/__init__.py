@@ -1,5 +1,6 @@
 """Sources and sinks: lake tables, delimited text and raw delivery lines."""
 
+from reelstats.sources.files import read_lines, read_numbered_lines
 from reelstats.sources.lines import (
     parse_movie_lines,
     parse_rating_fields,
@@ -7,14 +8,15 @@ from reelstats.sources.lines import (
     rating_line_status,
     strip_line,
 )
-from reelstats.sources.tables import read_delimited, read_table, row_count_frame, write_table
+from reelstats.sources.tables import read_table, row_count_frame, write_table
 
 __all__ = [
     "parse_movie_lines",
     "parse_rating_fields",
     "parse_rating_lines",
     "rating_line_status",
-    "read_delimited",
+    "read_lines",
+    "read_numbered_lines",
     "read_table",
     "row_count_frame",
     "strip_line",

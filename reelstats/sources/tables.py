@@ -43,29 +43,6 @@ def write_table(df: DataFrame, path: str, single_file: bool = False, mode: str =
     return int(observation.get["n_rows"])
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    sep: str = "::",
-    encoding: str = "UTF-8",
-    quote: str = "",
-) -> DataFrame:
-    """Read headerless delimited text files, binding columns by position.
-
-    With a declared ``schema`` a malformed or missing field becomes NULL and
-    the row stays; without one, types are inferred by a pass over the data.
-    ``quote=""`` turns quoting off, so a title starting with '"' cannot
-    swallow the next field.
-    """
-    reader = spark.read.option("sep", sep).option("encoding", encoding).option("quote", quote)
-    reader = reader.option("header", "false").option("mode", "PERMISSIVE")
-    reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
-
-
 def row_count_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """A ``table_name, n_rows`` frame from counts already observed by writes."""
     rows = [(name, int(n)) for name, n in counts.items()]

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reelstats.plans.lake import export_single_file, infer_line_types, refresh_lake
+from reelstats.plans.lake import export_single_file, infer_feeds, infer_line_types, land_raw_files, refresh_lake
 from reelstats.schemas import MOVIE_LINES_SCHEMA, RATING_LINES_SCHEMA
+from reelstats.sources.files import read_lines
 from reelstats.sources.lines import parse_movie_lines, parse_rating_lines
-from reelstats.sources.tables import read_delimited, write_table
+from reelstats.sources.tables import write_table
 
 ARRIVAL = dt.datetime(2003, 3, 1, 12, 0)
 
@@ -102,19 +103,67 @@ def test_rating_line_edge_cases(spark):
     ]
 
 
-def test_delimited_text_round_trip(spark, tmp_path):
+def test_text_files_bind_fields_by_position(spark, tmp_path):
     path = tmp_path / "movies.dat"
     path.write_bytes(b"1::Harbour Lights (1995)::Drama\n2::Caf\xe9::x\n3::short\n")
-    from reelstats.schemas import MOVIE_TEXT_SCHEMA
-
-    df = read_delimited(spark, str(path), MOVIE_TEXT_SCHEMA, encoding="ISO-8859-1")
+    df = parse_movie_lines(read_lines(spark, str(path)))
     assert [tuple(r) for r in df.orderBy("MovieId").collect()] == [
         (1, "Harbour Lights (1995)", "Drama"),
         (2, "Café", "x"),
         (3, "short", None),
     ]
-    inferred = read_delimited(spark, str(path), encoding="ISO-8859-1")
-    assert inferred.count() == 3
+
+
+#: Made-up deliveries with everything that must not end or change a line.
+RAW_FILES = {
+    "movies": {"a.dat": b'1::"Quoted, (1999)::Drama\r\n\n 2::Caf\xe9\rBar\t::x::\n', "b.dat": b"3::No end (2001)::Crime", "c.dat": b""},
+    "ratings": {"r.dat": "\ufeff7::1::5::1\n7::1::5::1\n\r\n".encode() + b"".join(b"8::%d::4::9\n" % i for i in range(500))},
+}
+
+
+def _write_raw_files(root):
+    for feed, files in RAW_FILES.items():
+        (root / feed).mkdir()
+        for name, content in files.items():
+            (root / feed / name).write_bytes(content)
+    return str(root / "movies"), str(root / "ratings")
+
+
+def test_landed_lines_keep_text_and_numbers_however_files_are_split(spark, tmp_path):
+    folders, path = _write_raw_files(tmp_path), str(tmp_path / "lines.parquet")
+    expected = []
+    for feed, files in RAW_FILES.items():
+        for name, content in files.items():
+            text = content.decode("latin-1" if feed == "movies" else "utf-8")
+            lines = text.removesuffix("\n").split("\n") if text else []
+            expected += [(feed, name, i, x.removeprefix("\ufeff").removesuffix("\r")) for i, x in enumerate(lines, 1)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in (before, "700b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            assert land_raw_files(spark, *folders, path) == len(expected)
+            rows = spark.read.parquet(path).select("feed", "source_file", "line_no", "line").collect()
+            assert sorted(map(tuple, rows)) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with pytest.raises(AnalysisException):
+        land_raw_files(spark, folders[0], str(tmp_path / "missing"), path)
+    assert spark.read.parquet(path).count() == len(expected)
+
+
+def test_lake_from_text_files(spark, tmp_path):
+    counts = refresh_lake(spark, *_write_raw_files(tmp_path), str(tmp_path / "lake"), text_files=True)
+    assert counts == {"movies_cleaned": 3, "ratings_cleaned": 502, "movies_statistics": 3, "users_top_three_movies": 5}
+
+
+def test_inferred_feeds_share_the_movie_id(spark):
+    short_first = [b"9", b"1::A (1999)::Drama"]
+    both = infer_feeds(movie_lines(spark, short_first), rating_lines(spark, ["7::1::4.5::3000000000"]))
+    assert dict(both.dtypes) == {
+        "feed": "string", "MovieID": "int", "Title": "string", "Genres": "string",
+        "UserID": "int", "Rating": "double", "Timestamp": "bigint",
+    }
+    assert [r.MovieID for r in both.orderBy("feed", "MovieID").collect()] == [1, 9, 1]
 
 
 def _stage_raw(spark, root):

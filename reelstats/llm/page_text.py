@@ -1,21 +1,19 @@
 """Main text of web pages by deducing the template that a host's pages share.
 
-Each container element, together with those around it, is a token. Its
-occurrence vector says how often each of the host's pages has it; tokens with
-the same vector are an equivalence class, which one piece of the page template
-produced. The vectors are compared by a sum of page hashes, so all pages of a
-host count and none is held in one place. Classes nest as their elements do,
-and what is left between their tokens are the slots that pages fill with text.
-For each class the slot that holds the article is chosen, and the text of that
-slot is extracted from every page.
+Tokens are the containers of a page, known by their tags, and the blocks of
+text in them. A text occurs on no page without its container, so the number of
+pages that have each tells how far the two occur together. Where a text is on
+nearly every page that has its container, both come from the page template.
+What is left of a page are the slots that the template leaves open, and their
+text in page order is the main text. Copies of one page don't make its text a
+template.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -48,7 +46,9 @@ ASIDE = set(
     " gdpr newsletter subscribe subscription share sharing social related popup modal login signup search toolbar pagination"
     " pager widget complementary contentinfo dialog alert".split()
 )
-ARTICLE = set("article articlebody content post entry story main".split())
+#: A template is deduced from so many pages at least, and its text is on so large a share of the pages with its container.
+MIN_PAGES = 3
+TEMPLATE_SHARE = 0.8
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I
@@ -103,21 +103,17 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield path, text
 
 
-def _is_aside(token: str, in_article: bool) -> bool:
-    tag, *names = token.split(" ")
-    return tag in NOT_TEXT or (not in_article and (tag == "header" or "header" in names)) or not ASIDE.isdisjoint(names)
+def _tag(token: str) -> str:
+    return token.partition(" ")[0]
 
 
-def slot_rank(path: Sequence[str]) -> int:
-    """How likely the last of these containers holds an article: 0, not at all, to 4."""
-    tag, *names = path[-1].split(" ")
-    if tag == "html" or any(_is_aside(t, False) for t in path if not t.startswith(("html", "body"))):
-        return 0
-    if tag == "article":
-        return 4
-    if tag == "main" or "main" in names or "articlebody" in names or {"article", "body"} <= set(names):
-        return 3
-    return 1 if ARTICLE.isdisjoint(names) or tag == "body" else 2
+def _key(path: Sequence[str], text: str = "") -> int:
+    """A signed 64-bit hash of a text and the tags around it, or of the tags alone."""
+    return xxhash.xxh64_intdigest("\n".join([*map(_tag, path), "", text])) - 2**63
+
+
+def _in_text(path: Sequence[str]) -> bool:
+    return NOT_TEXT.isdisjoint(map(_tag, path))
 
 
 def host_of(url: str | None) -> str:
@@ -126,59 +122,69 @@ def host_of(url: str | None) -> str:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the containers that hold its articles, ``slots``, best first.
-
-    There is one for each equivalence class: the most article-like one with
-    the most text.
-    """
+    """``host`` and ``repeated``, the keys of its template's texts, for each host with enough pages."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
-            for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
-                host, page = host_of(row[1]), xxhash.xxh64_intdigest(str(row[0]))
-                for path, text in blocks(row[2]):
-                    entry = found[host, "\n".join(path)]
-                    entry[0] += 0 if text else page
-                    entry[1] += len(text)
-            columns = [[h for h, _ in found], [p for _, p in found], [(v + 2**63) % 2**64 - 2**63 for v, _ in found.values()], [c for _, c in found.values()]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))], names=["host", "path", "vector", "chars"])
-
-    found = pages.mapInArrow(occurrences, "host string, path string, vector long, chars long")
-    # Sums of hashes wrap around, which keeps equal vectors equal.
-    half = F.lit(1 << 32)
-    summed = found.groupBy("host", "path").agg(
-        F.sum(F.pmod("vector", half)).alias("low"), F.sum(F.shiftright("vector", 32)).alias("high"), F.sum("chars").alias("chars")
-    )
-    vector = F.struct(F.pmod(F.col("high") + F.shiftright("low", 32), half).alias("high"), F.pmod("low", half).alias("low"))
-    rank = F.pandas_udf(lambda paths: pd.Series([slot_rank(p.split("\n")) for p in paths], dtype="int32"), "int")
-    slots = summed.withColumn("vector", vector).withColumn("rank", rank("path")).filter("rank > 0")
-    best = slots.groupBy("host", "vector").agg(F.max(F.struct("rank", "chars", "path")).alias("best"))
-    ordered = F.sort_array(F.collect_list("best"), asc=False)  # the kinds of page that one host has
-    return best.groupBy("host").agg(F.transform(ordered, lambda b: b["path"]).alias("slots"))
-
-
-def article(page: str, slots: Sequence[str]) -> str:
-    """The text in the first of ``slots`` that has any on the page, its blocks two line ends apart."""
-    parts = [(path, text) for path, text in blocks(page) if text]
-    found = {path for path, _ in parts}
-    for slot in slots:
-        frame = tuple(slot.split("\n")) if slot else ()
-        in_article = slot_rank(frame or ("",)) > 1
-        chosen = {p for p in found if p[: len(frame)] == frame and not any(_is_aside(t, in_article) for t in p[len(frame) :])}
-        if chosen:
-            return "\n\n".join(text for path, text in parts if path in chosen)
-    return ""
+            found: dict[tuple[str, int, int | None], list[int]] = {}
+            for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
+                host, own = host_of(url), [(path, text) for path, text in blocks(page) if _in_text(path)]
+                content = _key((), "\n".join(text for _, text in own if text))
+                tokens = {(_key(path[:n]), None) for path in {path for path, _ in own} for n in range(len(path) + 1)}
+                tokens |= {(_key(path), _key(path, text)) for path, text in own if text} | {(_key(()), None)}
+                for token in tokens:
+                    entry = found.setdefault((host, *token), [0, content, content])
+                    entry[:] = entry[0] + 1, min(entry[1], content), max(entry[2], content)
+            columns = [*(list(c) for c in zip(*found)), *(list(c) for c in zip(*found.values()))] or [[]] * 6
+            types = [pa.string(), *[pa.int64()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["host", "container", "text", "pages", "low", "high"])
+
+    spark = pages.sparkSession
+    found = pages.mapInArrow(occurrences, "host string, container long, text long, pages long, low long, high long")
+    counted = found.groupBy("host", "container", "text").agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
+    path = f"{scratch_dir(spark, 'tokens')}/tokens.parquet"
+    counted.filter(F.col("pages") >= MIN_PAGES).write.parquet(path)
+    tokens = spark.read.parquet(path)
+    containers = tokens.filter("text is null").select("host", "container", F.col("pages").alias("with_container"))
+    # Where all pages are copies of one page, its own text and the template's can't be told apart.
+    hosts = tokens.filter((F.col("container") == _key(())) & F.expr("text is null and low < high")).select("host", F.col("pages").alias("all_pages"))
+    texts = tokens.filter("text is not null and low < high").join(containers, ["host", "container"]).join(hosts.select("host"), "host")
+    shared = F.col("pages") >= TEMPLATE_SHARE * F.col("with_container")
+    every = texts.filter(shared).select("host", "text").unionByName(hosts.select("host", F.lit(None).cast("long").alias("text")))
+    return every.groupBy("host").agg(F.collect_list("text").alias("repeated"))
+
+
+def article(page: str, repeated: Collection[int] | None) -> str:
+    """The page's text without the ``repeated`` texts of its template, blocks two line ends apart.
+
+    Containers whose names mark them as no part of an article are left out.
+    Without a known template, None, headers of a page count as such.
+    """
+    opened = [(path, text) for path, text in blocks(page) if _in_text(path)]
+    template = set(repeated or ())
+    parts = [(path, text) for path, text in opened if text and _key(path, text) not in template]
+
+    def is_aside(path: tuple[str, ...]) -> bool:
+        in_article = False
+        for token in path:
+            tag, *names = token.split(" ")
+            in_article |= tag == "article"
+            header = repeated is None and not in_article and "header" in (tag, *names)
+            if tag not in ("html", "body") and (header or not ASIDE.isdisjoint(names)):
+                return True
+        return False
+
+    return "\n\n".join(text for path, text in parts if not is_aside(path))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row of ``pages``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out, whatever they say. Character references are decoded
-    and white space within a block becomes one space. NULL pages and pages
-    without an article's text have the empty text; pages without a URL share
-    one template. Repeated rows are extracted each.
+    Text that the host's template repeats, menus, footers, scripts, sidebars,
+    notices, adverts, forms and comments are left out. Character references are decoded and white
+    space within a block becomes one space. NULL pages and pages without text
+    of their own have the empty text; pages without a URL share one template.
+    Repeated rows are extracted each.
     """
     spark = pages.sparkSession
     whole = pages.select("page_id", "url", or_empty("html").alias("html"))
@@ -191,10 +197,10 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article(p, s or ()) for p, s in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist())]
+            texts = [article(p, r) for p, r in zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return rows.select("page_id", "url", "html", "slots").mapInArrow(extract, "page_id long, url string, text string")
+    return rows.select("page_id", "url", "html", "repeated").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,6 +226,23 @@ def test_article_text_without_its_surroundings(spark):
     assert not re.search("<|Home", got[0])
 
 
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_all_text_between_the_template_is_kept(spark):
+    page = (
+        "<body><div><p>Follow us</div><div class=post><h1>Title {0}</h1><p>Lead {0}</p><div class=post-body><p>{1}</p></div>"
+        "<div>Read more</div></div><div>Last {0}</div></body>"
+    )
+    pages = [page.format(i, f"Long text {i} " * 9) for i in range(9)]
+    expected = [f"Title {i}\n\nLead {i}\n\n{(f'Long text {i} ' * 9).strip()}\n\nLast {i}" for i in range(9)]
+    assert extracted(spark, [*pages, "<body><div>Lost</div>"]) == [*expected, "Lost"]
+    assert extracted(spark, [pages[0]] * 9 + pages[1:2]) == [expected[0]] * 9 + [expected[1]]  # copies of a page are no template
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     assert exact_dedup.exact_duplicates(nothing).count() == 0

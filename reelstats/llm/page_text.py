@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 
 import pandas as pd
@@ -25,7 +26,7 @@ from reelstats.llm.text import or_empty
 from reelstats.session import load, scratch_dir
 
 #: Elements that hold no article text.
-NOT_TEXT = set("head title nav footer aside form menu dialog button select textarea iframe svg canvas object".split())
+NOT_TEXT = set("head title nav footer aside menu dialog button select textarea iframe svg canvas object".split())
 #: Their content isn't markup.
 RAW = "script|style|noscript|template"
 #: Elements that stand within a line of text.
@@ -39,12 +40,12 @@ BLOCKS = set(
     " address center picture source".split()
 )
 EMPTY = set("br hr img input wbr source meta link area base col embed track param".split())
-#: Words in an element's class, id or role that mark it as no part of an article.
+#: Words in an element's class, id or role that mark it as no part of an article, unless it holds most of the text.
 ASIDE = set(
     "ad ads advert adverts advertisement advertisements banner sponsor sponsored promo promotion sidebar menu nav navbar"
     " navigation breadcrumb breadcrumbs footer masthead comment comments respond disqus notice notices cookie cookies consent"
     " gdpr newsletter subscribe subscription share sharing social related popup modal login signup search toolbar pagination"
-    " pager widget complementary contentinfo dialog alert".split()
+    " pager complementary contentinfo dialog alert".split()
 )
 #: A template is deduced from so many pages at least, and its text is on so large a share of the pages with its container.
 MIN_PAGES = 3
@@ -157,31 +158,47 @@ def templates(pages: DataFrame) -> DataFrame:
 def article(page: str, repeated: Collection[int] | None) -> str:
     """The page's text without the ``repeated`` texts of its template, blocks two line ends apart.
 
-    Containers whose names mark them as no part of an article are left out.
-    Without a known template, None, headers of a page count as such.
+    Containers whose names mark them as no part of an article are left out,
+    but for those that hold at least half of the text: of the article they
+    are in or, outside of one, of the page's articles, or of the page if it
+    has none. Without a known template, None, headers of a page count as such.
     """
     opened = [(path, text) for path, text in blocks(page) if _in_text(path)]
+    articles = any(_tag(token) == "article" for path, _ in opened for token in path)
     template = set(repeated or ())
     parts = [(path, text) for path, text in opened if text and _key(path, text) not in template]
 
-    def is_aside(path: tuple[str, ...]) -> bool:
-        in_article = False
-        for token in path:
+    def marked(path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], str]]:
+        """(the article around it, container) of each container on the path that its names mark."""
+        around: tuple[str, ...] = ()
+        for i, token in enumerate(path):
             tag, *names = token.split(" ")
-            in_article |= tag == "article"
-            header = repeated is None and not in_article and "header" in (tag, *names)
-            if tag not in ("html", "body") and (header or not ASIDE.isdisjoint(names)):
-                return True
-        return False
-
-    return "\n\n".join(text for path, text in parts if not is_aside(path))
+            if tag == "article":
+                around = around or path[: i + 1]
+            elif tag not in ("html", "body"):
+                header = repeated is None and not around and "header" in (tag, *names)
+                if header or tag == "form" or not ASIDE.isdisjoint(names):
+                    yield around, token
+
+    total: Counter = Counter()
+    held: Counter = Counter()
+    marks = {path: set(marked(path)) for path, _ in parts}
+    for path, text in parts:
+        inside = next((path[: i + 1] for i, token in enumerate(path) if _tag(token) == "article"), ())
+        total[inside] += len(text) if inside else 0
+        total[()] += len(text) if inside or not articles else 0
+        for around, token in marks[path]:
+            held[around, token] += len(text) if around or inside or not articles else 0
+    aside = {mark for found in marks.values() for mark in found if not held[mark] or 2 * held[mark] < total[mark[0]]}
+    return "\n\n".join(text for path, text in parts if aside.isdisjoint(marks[path]))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row of ``pages``.
 
-    Text that the host's template repeats, menus, footers, scripts, sidebars,
-    notices, adverts, forms and comments are left out. Character references are decoded and white
+    Text that the host's template repeats, menus, footers and scripts are left
+    out, and so are sidebars, notices, adverts, forms and comments that hold
+    less than half of the text. Character references are decoded and white
     space within a block becomes one space. NULL pages and pages without text
     of their own have the empty text; pages without a URL share one template.
     Repeated rows are extracted each.

@@ -243,6 +243,19 @@ def test_all_text_between_the_template_is_kept(spark):
     assert extracted(spark, [pages[0]] * 9 + pages[1:2]) == [expected[0]] * 9 + [expected[1]]  # copies of a page are no template
 
 
+def test_names_alone_remove_no_article(spark):
+    text = "<h1>Title {0}</h1><p>Some words of text {0}</p>"
+    frames = [
+        '<div class="elementor-widget-container">{}</div>',
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">Also</div></div>',
+        '<article class="post category-social">{}</article><div class="ad">Buy</div>',
+        '<article><div class="social-post">{}</div><div class="share">Now</div></article>',
+        "<form>{}</form>",
+    ]
+    got = extracted(spark, [f.format(text.format(i)) for i, f in enumerate(frames)])
+    assert got == [f"Title {i}\n\nSome words of text {i}" for i in range(len(frames))]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     assert exact_dedup.exact_duplicates(nothing).count() == 0

@@ -50,6 +50,8 @@ ASIDE = set(
 #: A template is deduced from so many pages at least, and its text is on so large a share of the pages with its container.
 MIN_PAGES = 3
 TEMPLATE_SHARE = 0.8
+#: Containers on a smaller share of a host's pages are no part of its template, which keeps templates as small as pages.
+CONTAINER_SHARE = 0.02
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I
@@ -149,8 +151,8 @@ def templates(pages: DataFrame) -> DataFrame:
     containers = tokens.filter("text is null").select("host", "container", F.col("pages").alias("with_container"))
     # Where all pages are copies of one page, its own text and the template's can't be told apart.
     hosts = tokens.filter((F.col("container") == _key(())) & F.expr("text is null and low < high")).select("host", F.col("pages").alias("all_pages"))
-    texts = tokens.filter("text is not null and low < high").join(containers, ["host", "container"]).join(hosts.select("host"), "host")
-    shared = F.col("pages") >= TEMPLATE_SHARE * F.col("with_container")
+    texts = tokens.filter("text is not null and low < high").join(containers, ["host", "container"]).join(hosts, "host")
+    shared = (F.col("pages") >= TEMPLATE_SHARE * F.col("with_container")) & (F.col("with_container") >= CONTAINER_SHARE * F.col("all_pages"))
     every = texts.filter(shared).select("host", "text").unionByName(hosts.select("host", F.lit(None).cast("long").alias("text")))
     return every.groupBy("host").agg(F.collect_list("text").alias("repeated"))
 

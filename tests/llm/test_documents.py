@@ -256,6 +256,14 @@ def test_names_alone_remove_no_article(spark):
     assert got == [f"Title {i}\n\nSome words of text {i}" for i in range(len(frames))]
 
 
+def test_a_template_does_not_grow_with_its_pages(spark):
+    page = '<body><section id="part-{0}"><article class="tag-{0}"><p>Text {1}</p><p>Share this</p></article></section></body>'
+    name = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(60)]
+    rows = [(i, "http://a.example", page.format(name[i], i)) for i in range(60)]
+    found = page_text.templates(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [len(r[1]) for r in found] == [1]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     assert exact_dedup.exact_duplicates(nothing).count() == 0

@@ -71,13 +71,18 @@ def spill_over(arcs: Sequence[int], points: Sequence[tuple[int, int]], shards: i
     return stretches
 
 
-def ring_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
+def ring_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES, order: str | None = None) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, a document's place in its shard, from 0 without gaps.
 
     Numbers of rows per shard differ by one at most, however many rows share
     an id or have none. All columns of ``docs`` are kept but for former ones
     named ``shard`` or ``slot``. No rows give no rows.
+
+    Slots follow the ring, or the column ``order`` if given: a stored number
+    that differs in every row.
     """
+    if order:
+        return _in_given_order(docs.drop("shard", "slot"), shards, virtual_nodes, order)
     points = ring(shards, virtual_nodes)
     position = F.xxhash64("doc_id")
     kept = docs.drop("shard", "slot")
@@ -107,6 +112,16 @@ def ring_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRT
     return placed.select(*kept.columns, "_place.shard", "_place.slot")
 
 
+def _in_given_order(docs: DataFrame, shards: int, virtual_nodes: int, order: str) -> DataFrame:
+    """The rows of ``docs`` in the ring's shards, their slots by ``order``; only ids and numbers are sorted."""
+    placed = ring_shards(docs.select("doc_id", order), shards, virtual_nodes).select("shard", F.col(order).alias("_of"))
+    numbered = number_rows(placed, [F.col("shard"), F.col("_of")], "_row")
+    starts = numbered.groupBy(F.col("shard").alias("_shard")).agg(F.min("_row").alias("_start"))  # one row per shard
+    slots = numbered.join(F.broadcast(starts), F.col("shard") == F.col("_shard"))
+    slots = slots.select("_of", "shard", (F.col("_row") - F.col("_start")).alias("slot"))
+    return docs.join(slots, F.col(order) == F.col("_of")).select(*docs.columns, "shard", "slot")
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, with its size in bytes plus 1 and the checksum of its text."""
     text = or_empty("text")

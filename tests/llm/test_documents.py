@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelstats.llm import context_tree, decontamination, exact_dedup, language_id, line_dedup, mixing, page_text, sentence_spans, sharding, simhash
 from reelstats.llm.components import components
 
@@ -184,6 +185,21 @@ def test_shards_differ_by_one_row_and_few_rows_move(spark, docs):
     assert sum(before[i] != after[i] for i in before) < 0.5 * len(before)
 
 
+def test_shards_keep_the_training_order(spark, docs, tmp_path):
+    corpus_pipeline.mixed(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    due = [r.doc_id for r in mixed.orderBy(corpus_pipeline.ORDER).collect()]
+    assert due == [r.doc_id for r in mixing.training_order(docs).collect()]
+    rows = corpus_pipeline.sharded(spark, mixed, "").collect()
+    ring = {(r.doc_id, r.shard) for r in sharding.ring_shards(mixed).collect()}
+    assert {(r.doc_id, r.shard) for r in rows} == ring and len(rows) == len(due)
+    for shard in range(sharding.SHARDS):
+        own = sorted((r.slot, r.doc_id) for r in rows if r.shard == shard)
+        assert [slot for slot, _ in own] == list(range(len(own)))
+        rest = iter(due)
+        assert all(doc_id in rest for _, doc_id in own)  # in the order in which they are due
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     sounds = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ung", "ein", "lich"]}  # made-up languages

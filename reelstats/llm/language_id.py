@@ -158,6 +158,11 @@ def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> By
     return ByteNetwork(languages).fit(x, y)
 
 
+def has_letter(text: str) -> Column:
+    """Whether the text has a letter of any script; NULL has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, its probability from 0 to 1.
 
@@ -177,7 +182,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     if network is None:
         return kept.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
     found = kept.withColumn("_found", predict(_bytes("text")))
-    written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    written = has_letter("text")
     return found.select(
         *kept.columns,
         F.when(written, F.col("_found.lang")).otherwise(UNKNOWN).alias("lang_pred"),

@@ -213,6 +213,20 @@ def test_language_of_held_out_texts(spark):
     assert sum(r.lang == r.lang_pred for r in got) >= 0.95 * len(got) and all(0 <= r.score <= 1 for r in got)
 
 
+def test_documents_in_several_languages_or_without_labels_stay(spark):
+    rng = random.Random(4)
+    sounds = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ung", "ein", "lich"], "zz": ["qua", "oo", "vex", "dh"]}  # made-up languages
+    def text(lang: str) -> str:
+        return " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(120))[: 2 * language_id.WINDOW]
+
+    rows = [(3 * i + k, text(lang), lang) for i in range(60) for k, lang in enumerate(sounds)]
+    rows += [(900, "".join(text(lang) for lang in sounds), None), (901, "12 !", None), (902, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for known in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = {r.doc_id for r in corpus_pipeline.known_language(spark, known, "").collect()}
+        assert kept == {*range(180), 900}
+
+
 def test_byte_chances_add_up_to_one_and_beat_even_odds(spark):
     text = " ".join(made_up_texts()[i] or "" for i in range(20))
     found = context_tree.tokens(text)

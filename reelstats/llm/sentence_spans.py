@@ -20,30 +20,44 @@ from reelstats.session import checkpoint_root, load
 
 MIN_SENTENCES = 2
 MIN_WORDS = 12
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s)[^.!?\n]*)*(?:[.!?]+\s*|\n\s*|$)")
+#: Marks that end a sentence without white space after them: CJK, Indic, Arabic, Armenian, Ethiopic, Khmer and Burmese ones.
+_ENDS = "\u3002\uff01\uff1f\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u17d4\u104b"
+_CLOSING = "\u300d\u300f\u201d\u2019\uff09\u300b\u3011"
+_SENTENCE = re.compile(
+    rf"[^.!?\n{_ENDS}]*(?:[.!?]+(?!\s)[^.!?\n{_ENDS}]*)*(?:[{_ENDS}][.!?{_ENDS}{_CLOSING}]*\s*|[.!?]+\s*|\n\s*|$)"
+)
+#: Characters of scripts written without spaces: Thai to Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def sentences(text: str) -> list[str]:
-    """The text cut after each ``.``, ``!`` or ``?`` before white space and after each line, nothing left out."""
+    """The text cut after each ``.``, ``!`` or ``?`` before white space, each such mark of other scripts and each line, nothing left out."""
     return [s for s in _SENTENCE.findall(text) if s]
 
 
+def _length(part: str, words: int) -> int:
+    """The number of words; two characters of a script without spaces count as one."""
+    return words if part.isascii() else max(words, len(_UNSPACED.findall(part)) // 2)
+
+
 def runs(parts: list[str], min_sentences: int, min_words: int) -> list[tuple[int, int, bytes]]:
     """(start, end, digest) of the shortest run from each sentence that is long enough.
 
     A run has at least ``min_sentences`` sentences with words and
-    ``min_words`` words. White space and the case of A-Z make no difference.
+    ``min_words`` words, or twice as many characters in scripts that don't
+    put spaces between words. White space and the case of A-Z make no difference.
     """
     words = [p.encode("utf-8", "surrogatepass").lower().split() for p in parts]
+    lengths = [_length(p, len(w)) for p, w in zip(parts, words)]
     found, end, n_words, n_parts = [], 0, 0, 0
     for start, own in enumerate(words):
         while end < len(words) and (n_words < min_words or n_parts < min_sentences):
-            n_words, n_parts, end = n_words + len(words[end]), n_parts + bool(words[end]), end + 1
+            n_words, n_parts, end = n_words + lengths[end], n_parts + bool(words[end]), end + 1
         if n_words < min_words or n_parts < min_sentences:
             break
         if own:
             found.append((start, end, xxhash.xxh3_128_digest(b" ".join(w for part in words[start:end] for w in part))))
-        n_words, n_parts = n_words - len(own), n_parts - bool(own)
+        n_words, n_parts = n_words - lengths[start], n_parts - bool(own)
     return found
 
 

@@ -128,6 +128,15 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert all("".join(sentence_spans.sentences(t or "")) == (t or "") for t in made_up_texts())
 
 
+def test_repeated_passages_of_other_scripts_go(spark):
+    chinese = "今天天气很好我们去公园散步。他说明天会下雨所以要带伞！"
+    hindi = "यह एक " * 4 + "। " + "वह दो " * 4 + "। "
+    rows = [(1, chinese + "甲。"), (2, "乙乙。" + chinese + "丙。"), (3, hindi), (4, "क। " + hindi)]
+    got = {r.doc_id: r.text for r in sentence_spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "乙乙。丙。", 3: hindi, 4: "क। "}
+    assert all("".join(sentence_spans.sentences(t)) == t for _, t in rows)
+
+
 def test_distance_equals_the_full_edit_matrix():
     rng = random.Random(2)
     for _ in range(200):

@@ -168,8 +168,13 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = POSITIVES, nega
     everything = F.array(window(F.lit(None), F.lit(None), F.lit(_LOWEST), F.lit(_HIGHEST)))
     best = _search(slabs, anchors.withColumn("windows", everything), parts, same_label=True, k=positives)
     score, (least, most) = F.col("score"), score_range
+
+    def percent(of: int, round_up: int = 0) -> Column:
+        """In whole numbers, and by hundreds so that large scores don't overflow."""
+        return F.expr(f"(score div 100) * {of} + ((score % 100) * {of} + {round_up}) div 100")
+
+    own = window(F.col("found"), score, percent(least, 99), percent(most))
     # Percentages of a score below 0 leave no room between them.
-    own = window(F.col("found"), score, F.expr(f"(score * {least} + 99) div 100"), F.expr(f"score * {most} div 100"))
     wanted = best.filter(score >= 0).groupBy(F.col("anchor").alias("id")).agg(F.collect_list(own).alias("windows"))
     found = _search(slabs, anchors.join(wanted, "id"), parts, same_label=False, k=negatives)
     return found.select("anchor", "positive", "rank", F.col("found").alias("negative"), "positive_score", F.col("score").alias("negative_score"))

@@ -25,6 +25,7 @@ from reelstats.plans import quality as quality_plans
 from reelstats.plans import reports as report_plans
 from reelstats.plans import retention as retention_plans
 from reelstats.plans import sessions as session_plans
+from reelstats.plans import similar as similar_plans
 from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.session import load, scratch_dir, table_path
 from reelstats.sources.tables import read_table, row_count_frame, write_table
@@ -463,3 +464,8 @@ def rating_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's rating sessions: bursts with no pause over 30 minutes."""
     return session_plans.user_rating_sessions(_ratings(spark, tables_dir))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, the ten others whose admirers overlap most with its own."""
+    return similar_plans.similar_movies(_ratings(spark, tables_dir))

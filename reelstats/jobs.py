@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats.functions.columns import epoch_to_date, epoch_to_timestamp
 from reelstats.operators import aggregates
 from reelstats.plans import catalogue as catalogue_plans
+from reelstats.plans import factors as factor_plans
 from reelstats.plans import genres as genre_plans
 from reelstats.plans import lake as lake_plans
 from reelstats.plans import models as model_plans
@@ -28,6 +29,7 @@ from reelstats.plans import sessions as session_plans
 from reelstats.plans import similar as similar_plans
 from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.session import load, scratch_dir, table_path
+from reelstats.sources.lines import parse_rating_lines
 from reelstats.sources.tables import read_table, row_count_frame, write_table
 
 log = logging.getLogger(__name__)
@@ -469,3 +471,19 @@ def user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie, the ten others whose admirers overlap most with its own."""
     return similar_plans.similar_movies(_ratings(spark, tables_dir))
+
+
+def personal_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated catalogue movies per user that fit the user's own taste."""
+    return factor_plans.personal_recommendations(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def factor_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: held-out error of the personal rating model, of its biases alone, and their ratio."""
+    return factor_plans.factor_model_evaluation(_ratings(spark, tables_dir))
+
+
+def rating_titles_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating of the feed with its movie's title and genres at the time of rating."""
+    history = catalogue_plans.movie_catalogue_history(_movies(spark, tables_dir), _movie_lines(spark, tables_dir))
+    return catalogue_plans.rating_titles_at_time(parse_rating_lines(_rating_lines(spark, tables_dir)), history)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelstats.operators.asof import as_of_join
 from reelstats.session import checkpoint_root
 from reelstats.sources.lines import parse_movie_lines
 from reelstats.sources.tables import write_table
@@ -133,6 +134,17 @@ def movie_catalogue_history(movies: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def rating_titles_at_time(ratings: DataFrame, history: DataFrame) -> DataFrame:
+    """Cleaned ratings with ``version``, ``Title`` and ``Genres`` of their movie when they were made.
+
+    ``history`` is that of ``movie_catalogue_history``. A rating made at the
+    instant in which a version began gets that version; without a movie, a time
+    or a version by then, all three are NULL.
+    """
+    versions = history.select(F.col("MovieId").alias("MovieID"), "valid_from", "version", "Title", "Genres")
+    return as_of_join(ratings, versions, "MovieID", "Timestamp", "valid_from")
+
+
 def late_catalogued_movies(ratings: DataFrame, movies: DataFrame, lines: DataFrame) -> DataFrame:
     """Ids added by deliveries, absent from the catalogue, already rated:
     ``MovieId, Title, n_ratings, first_listed``."""

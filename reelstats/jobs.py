@@ -23,8 +23,10 @@ from reelstats.plans import models as model_plans
 from reelstats.plans import movies as movie_plans
 from reelstats.plans import profile as profile_plans
 from reelstats.plans import quality as quality_plans
+from reelstats.plans import reception as reception_plans
 from reelstats.plans import reports as report_plans
 from reelstats.plans import retention as retention_plans
+from reelstats.plans import same_film as same_film_plans
 from reelstats.plans import sessions as session_plans
 from reelstats.plans import similar as similar_plans
 from reelstats.schemas import RATINGS_SCHEMA
@@ -487,3 +489,13 @@ def rating_titles_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating of the feed with its movie's title and genres at the time of rating."""
     history = catalogue_plans.movie_catalogue_history(_movies(spark, tables_dir), _movie_lines(spark, tables_dir))
     return catalogue_plans.rating_titles_at_time(parse_rating_lines(_rating_lines(spark, tables_dir)), history)
+
+
+def same_film_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of movie ids that are probably one film listed twice."""
+    return same_film_plans.same_film_candidates(_movies(spark, tables_dir))
+
+
+def movie_reception_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie's history cut into phases of steady reception."""
+    return reception_plans.movie_reception_changes(_ratings(spark, tables_dir))

@@ -10,17 +10,20 @@ table as written.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.columns import epoch_to_date, epoch_to_timestamp
 from reelstats.operators import aggregates
 from reelstats.plans import catalogue as catalogue_plans
+from reelstats.plans import concerted as concerted_plans
 from reelstats.plans import factors as factor_plans
 from reelstats.plans import genres as genre_plans
 from reelstats.plans import lake as lake_plans
 from reelstats.plans import models as model_plans
 from reelstats.plans import movies as movie_plans
+from reelstats.plans import periods as period_plans
 from reelstats.plans import profile as profile_plans
 from reelstats.plans import quality as quality_plans
 from reelstats.plans import reception as reception_plans
@@ -499,3 +502,17 @@ def same_film_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_reception_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie's history cut into phases of steady reception."""
     return reception_plans.movie_reception_changes(_ratings(spark, tables_dir))
+
+
+def concerted_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who keep giving the same movies the same score in the same hour as others."""
+    return concerted_plans.concerted_raters(_ratings(spark, tables_dir))
+
+
+def movie_summary_any_period(
+    spark: SparkSession, tables_dir: str, first_day: date = date(2001, 1, 1), last_day: date = date(2001, 12, 31)
+) -> DataFrame:
+    """Store a summary per movie and day, and answer for a range of days from them."""
+    path = f"{scratch_dir(spark, 'daily_summaries')}/movie_days.parquet"
+    period_plans.store_daily_summaries(_ratings(spark, tables_dir), path)
+    return period_plans.movie_summary(spark, path, first_day, last_day)

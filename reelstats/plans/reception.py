@@ -32,21 +32,27 @@ def best_cuts(counts: np.ndarray, totals: np.ndarray, penalty: float = PENALTY)
     """
     days = len(counts)
     n, total = (np.concatenate([[0], np.cumsum(x)]) for x in (counts, totals))
-    # The sum of squares is the same for all cuts, so only the squared sums count.
-    cost, phases = np.zeros(days + 1), np.zeros(days + 1, int)
-    exact, following = [Fraction(0)] * (days + 1), [days] * (days + 1)
+    following, cost, phases = np.full(days + 1, days), np.zeros(days + 1), np.zeros(days + 1, int)
+
+    def exact(i: int, j: int) -> Fraction:
+        """Cost of a first phase from ``i`` to ``j`` and the best ones after it."""
+        found = Fraction(0)
+        while i < days:
+            found += Fraction(penalty) - Fraction(int(total[j] - total[i]) ** 2, int(n[j] - n[i]))
+            i, j = j, int(following[j])
+        return found
+
     for i in range(days - 1, -1, -1):
+        # The sum of squares is the same for all cuts, so only the squared sums count.
         rest = cost[i + 1 :] + penalty - (total[i + 1 :] - total[i]) ** 2 / (n[i + 1 :] - n[i])
-        close = np.flatnonzero(rest <= rest.min() + 1e-6 * (1 + abs(rest.min()))) + i + 1
-        choices = [
-            (exact[j] + Fraction(penalty) - Fraction(int(total[j] - total[i]) ** 2, int(n[j] - n[i])), int(phases[j]), int(j)) for j in close
-        ]
-        exact[i], fewest, following[i] = min(choices)
-        cost[i], phases[i] = float(exact[i]), fewest + 1
+        least = rest.min()
+        close = np.flatnonzero(rest <= least + 1e-6 * (1 + abs(least))) + i + 1
+        following[i] = close[0] if len(close) == 1 else min(close, key=lambda j: (exact(i, int(j)), phases[j], j))
+        cost[i], phases[i] = rest[following[i] - i - 1], phases[following[i]] + 1
     starts, day = [], 0
     while day < days:
         starts.append(day)
-        day = following[day]
+        day = int(following[day])
     return starts
 
 
@@ -61,8 +67,9 @@ def movie_reception_changes(
     inside = valid_ratings(ratings).filter((F.col("Timestamp") >= time_from) & (F.col("Timestamp") < time_until))
     # Scores are taken from the middle of the scale, which keeps sums small.
     daily = inside.groupBy("MovieID", epoch_to_date("Timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("Rating").cast("long") - 3).alias("total"))
-    # One entry per day of the period at most.
-    by_movie = daily.groupBy("MovieID").agg(F.array_sort(F.collect_list(F.struct("day", "n", "total"))).alias("days"))
+    # The days are few but take time to cut, so a fixed number of tasks shares the movies. One entry per day at most.
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_movie = daily.repartition(tasks, "MovieID").groupBy("MovieID").agg(F.array_sort(F.collect_list(F.struct("day", "n", "total"))).alias("days"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

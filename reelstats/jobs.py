@@ -3,8 +3,8 @@
 Each function takes a session and a folder holding ``<name>.parquet``
 tables (``movies``, ``ratings``, ``movie_lines``, ``rating_lines``), runs
 one job end to end and returns its result as a DataFrame. Jobs that publish
-a table write it under the session's checkpoint folder and return the
-table as written.
+a table keep it in the lake folder (``reelstats.session.lake_dir``), where each
+run replaces the one before, and return the table as written.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from reelstats.plans import same_film as same_film_plans
 from reelstats.plans import sessions as session_plans
 from reelstats.plans import similar as similar_plans
 from reelstats.schemas import RATINGS_SCHEMA
-from reelstats.session import load, scratch_dir, table_path
+from reelstats.session import lake_dir, load, scratch_dir, table_path
 from reelstats.sources.lines import parse_rating_lines
 from reelstats.sources.tables import read_table, row_count_frame, write_table
 
@@ -48,8 +48,8 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "ratings")
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{scratch_dir(spark, name)}/{name}"
+def _publish(spark: SparkSession, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
+    path = f"{lake_dir(spark, tables_dir, name)}/{name}.parquet"
     n = write_table(df, path)
     log.info("wrote %d rows to %s", n, path)
     return spark.read.parquet(path)
@@ -57,7 +57,7 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def movie_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``movies_statistics``: every listing with max, min and rounded mean rating."""
-    path = f"{scratch_dir(spark, 'movies_statistics')}/movies_statistics.parquet"
+    path = f"{lake_dir(spark, tables_dir, 'movies_statistics')}/movies_statistics.parquet"
     lake_plans.publish_movie_statistics(_movies(spark, tables_dir), _ratings(spark, tables_dir), path)
     return spark.read.parquet(path)
 
@@ -65,7 +65,7 @@ def movie_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``users_top_three_movies``: each user's three best-rated titles."""
     top = movie_plans.user_top_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-    return _publish(spark, top, "users_top_three_movies")
+    return _publish(spark, tables_dir, top, "users_top_three_movies")
 
 
 def user_top_movies_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,14 +126,14 @@ def _rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the raw catalogue deliveries into ``movies_cleaned``."""
-    path = f"{scratch_dir(spark, 'lake')}/movies_cleaned.parquet"
+    path = f"{lake_dir(spark, tables_dir, 'clean_movies')}/movies_cleaned.parquet"
     lake_plans.clean_movies(_movie_lines(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the raw rating feed into ``ratings_cleaned``."""
-    path = f"{scratch_dir(spark, 'lake')}/ratings_cleaned.parquet"
+    path = f"{lake_dir(spark, tables_dir, 'clean_ratings')}/ratings_cleaned.parquet"
     lake_plans.clean_ratings(_rating_lines(spark, tables_dir), path)
     return spark.read.parquet(path)
 
@@ -144,14 +144,14 @@ def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         table_path(tables_dir, "movie_lines"),
         table_path(tables_dir, "rating_lines"),
-        scratch_dir(spark, "lake"),
+        lake_dir(spark, tables_dir, "lake_refresh"),
     )
     return row_count_frame(spark, counts)
 
 
 def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the catalogue as exactly one Parquet part file."""
-    path = f"{scratch_dir(spark, 'export')}/movies.parquet"
+    path = f"{lake_dir(spark, tables_dir, 'export')}/movies.parquet"
     n = lake_plans.export_single_file(_movies(spark, tables_dir), path)
     log.info("exported %d catalogue rows to one file", n)
     return spark.read.parquet(path)

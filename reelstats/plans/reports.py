@@ -219,8 +219,10 @@ def top_movies_min_votes(ratings: DataFrame, movies: DataFrame, min_votes: int =
 
 
 def sample_std(n, total, total_sq):
-    """Sample standard deviation from exact integer moments, NULL if n < 2."""
-    num = n.cast("decimal(38,0)") * total_sq.cast("decimal(38,0)") - total.cast("decimal(38,0)") * total.cast("decimal(38,0)")
+    """Sample standard deviation from exact moments of whole or half stars, NULL if n < 2."""
+    # Half stars are counted as whole ones, so that the difference is exact.
+    halves, squares = (2 * total).cast("decimal(19,0)"), (4 * total_sq).cast("decimal(19,0)")
+    num = (n.cast("decimal(19,0)") * squares - halves * halves) / 4
     den = n.cast("double") * (n - 1).cast("double")
     return F.when(n >= 2, F.sqrt(num.cast("double") / den))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import epoch_to_timestamp, exact_mean
+from reelstats.functions.columns import epoch_to_timestamp, exact_mean, exact_sum
 
 
 def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -31,7 +31,7 @@ def user_rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame
     ts = F.col("Timestamp")
     buckets = timed.groupBy("UserID", ((ts - F.pmod(ts, F.lit(gap))) / F.lit(gap)).cast("long").alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("Rating").cast("long")).alias("_total"),
+        exact_sum("Rating").alias("_total"),
         F.count("Rating").alias("_rated"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),

@@ -3,6 +3,7 @@ shared working folder for written intermediate tables and checkpoints."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,6 +55,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/reelstats/{purpose}-{uuid.uuid4().hex}"
 
 
+def lake_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The folder in which ``job`` keeps its tables made from those in ``tables_dir``.
+
+    It is the same for every run, so a rerun replaces the tables. It lies
+    under ``spark.reelstats.lake.dir`` or else the checkpoint folder.
+    """
+    root = spark.conf.get("spark.reelstats.lake.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/reelstats-lake/{source}/{job}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

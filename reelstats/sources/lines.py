@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.functions.columns import epoch_to_timestamp, is_blank, strict_int
+from reelstats.schemas import MOVIE_TEXT_SCHEMA, RATING_TEXT_SCHEMA
+from reelstats.sources.files import read_lines
 
 FIELD_SEPARATOR = "::"
 CATALOGUE_CHARSET = "ISO-8859-1"
@@ -34,40 +37,44 @@ def _field(fields: Column, position: int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
-def _text_lines(lines: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-    return lines.select(*keep, strip_line(text).alias("_text")).filter(~is_blank("_text"))
+def parse_delimited(
+    lines: DataFrame, schema: T.StructType, separator: str = FIELD_SEPARATOR, charset: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per non-blank line of ``lines``, its fields bound to ``schema`` by position.
 
+    Repeated lines stay. ``line`` is text, or bytes in ``charset`` (UTF-8 if
+    none is given); ``keep`` names columns of ``lines`` to carry in front of
+    the fields. A field that doesn't fit its type is NULL.
+    """
+    text = F.decode("line", charset) if charset else F.col("line").cast("string")
+    stripped = lines.select(*keep, strip_line(text).alias("_text")).filter(~is_blank("_text"))
+    # One more element than there are fields holds whatever follows.
+    fields = F.split("_text", rf"\Q{separator}\E", len(schema) + 1)
 
-def parse_movie_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Catalogue lines (bytes, ISO-8859-1) to ``MovieId INT, Title, Genres``.
+    def typed(position: int, dtype: T.DataType) -> Column:
+        field = _field(fields, position)
+        if isinstance(dtype, T.IntegralType):
+            return strict_int(field, dtype.simpleString())
+        return field if isinstance(dtype, T.StringType) else field.try_cast(dtype)
+
+    return stripped.select(*keep, *[typed(i, f.dataType).alias(f.name) for i, f in enumerate(schema)])
 
-    One row per non-blank line, repeated lines included; ``keep`` names
-    line metadata columns to carry in front of the fields.
-    """
-    text = F.decode(F.col("line"), CATALOGUE_CHARSET)
-    parsed = _text_lines(lines, text, keep)
-    # Three fields are used; the fourth element holds whatever follows.
-    fields = F.split(F.col("_text"), FIELD_SEPARATOR, 4)
-    return parsed.select(
-        *keep,
-        strict_int(_field(fields, 0), "int").alias("MovieId"),
-        _field(fields, 1).alias("Title"),
-        _field(fields, 2).alias("Genres"),
-    )
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, separator: str = FIELD_SEPARATOR, charset: str | None = None
+) -> DataFrame:
+    """The text files at ``path`` as a table with ``schema``, by the rules of ``parse_delimited``."""
+    return parse_delimited(read_lines(spark, path), schema, separator, charset)
+
+
+def parse_movie_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Catalogue lines (bytes, ISO-8859-1) to ``MovieId INT, Title, Genres``."""
+    return parse_delimited(lines, MOVIE_TEXT_SCHEMA, charset=CATALOGUE_CHARSET, keep=keep)
 
 
 def parse_rating_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rating lines to ``UserID, MovieID, Rating INT`` and the ``epoch`` BIGINT."""
-    parsed = _text_lines(lines, F.col("line"), keep)
-    # Four fields are used; the fifth element holds whatever follows.
-    fields = F.split(F.col("_text"), FIELD_SEPARATOR, 5)
-    return parsed.select(
-        *keep,
-        strict_int(_field(fields, 0), "int").alias("UserID"),
-        strict_int(_field(fields, 1), "int").alias("MovieID"),
-        strict_int(_field(fields, 2), "int").alias("Rating"),
-        strict_int(_field(fields, 3), "long").alias("epoch"),
-    )
+    return parse_delimited(lines, RATING_TEXT_SCHEMA, keep=keep).withColumnRenamed("Timestamp", "epoch")
 
 
 def parse_rating_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -286,3 +287,17 @@ def test_half_stars_count_in_every_mean(spark):
     assert [r.avg_rating for r in top_movies_min_votes(ratings, movies, 3).collect()] == [3.5]
     mine = {(r.genre, r.n_ratings, r.avg_rating, r.share) for r in user_genre_preferences(ratings, movies).collect() if r.UserID == 0}
     assert mine == {("X", 1, 4.5, 0.5), ("Y", 1, 4.5, 0.5)}
+
+
+def test_half_stars_count_in_deviations_sessions_and_history(spark):
+    from reelstats.plans.reports import most_polarising_movies
+    from reelstats.plans.sessions import user_rating_sessions
+    from reelstats.streaming.feed import combine_totals, empty_totals, history_totals, statistics_from_totals
+
+    scores = [1.5, 2.0, 2.0]  # an odd number of halves
+    ratings = spark.createDataFrame([(1, 7, s, 1000 + i) for i, s in enumerate(scores)], "UserID long, MovieID long, Rating double, Timestamp long")
+    assert most_polarising_movies(ratings, min_votes=3).first()["std_rating"] == pytest.approx(statistics.stdev(scores))
+    assert user_rating_sessions(ratings).first()["avg_rating"] == pytest.approx(5.5 / 3)
+    movies = spark.createDataFrame([(7, "A", "x")], "MovieId long, Title string, Genres string")
+    totals = combine_totals(history_totals(ratings), empty_totals(spark))
+    assert statistics_from_totals(movies, totals).first()["avg_rating"] == 1.83

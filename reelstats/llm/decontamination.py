@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.text import or_empty
+from reelstats.llm.text import or_empty, row_key
 from reelstats.operators.numbering import running_total
+from reelstats.operators.ranking import free_column_name
 from reelstats.session import load
 
 CHARS_PER_EDIT = 16
@@ -133,9 +134,10 @@ def _search(sent, chars_per_edit: int):
 
 
 def decontaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` in which no item was found. Rows that share an id go together."""
-    hit = contaminated(docs, items, **settings).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    """The rows of ``docs`` in which no item was found; rows that share an id are judged each on its own."""
+    content, hit = row_key(docs)["content"], free_column_name(docs, "_hit")
+    found = contaminated(docs.select(content.alias("doc_id"), "text"), items, **settings).select(F.col("doc_id").alias(hit)).distinct()
+    return docs.join(found, content == F.col(hit), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

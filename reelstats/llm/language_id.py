@@ -10,7 +10,7 @@ counts in its prediction.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.text import or_empty
+from reelstats.operators.ranking import free_column_name
 from reelstats.session import load
 
 WINDOW = 256
@@ -163,6 +164,28 @@ def has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
+def in_languages(docs: DataFrame, network: ByteNetwork | None, languages: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` mostly written in ``languages``, all known ones by default, with ``lang`` filled in.
+
+    The windows of a text are judged each, so one in several of the languages
+    stays. Texts without a letter go. A missing ``lang`` becomes the most
+    likely language; without a network all texts with a letter stay as they are.
+    """
+    if network is None:
+        return docs.filter(has_letter("text"))
+    wanted = [k for k, language in enumerate(network.languages) if languages is None or language in languages]
+
+    @F.pandas_udf("lang string, share double")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            odds = network.predict([t.lower() for t in texts])
+            yield pd.DataFrame({"lang": [network.languages[k] for k in odds.argmax(axis=1)], "share": odds[:, wanted].sum(axis=1)})
+
+    found = free_column_name(docs, "_found")
+    rows = docs.filter(has_letter("text")).withColumn(found, judge(_bytes("text"))).filter(F.col(f"{found}.share") >= 0.5)
+    return rows.select(*[F.coalesce("lang", f"{found}.lang").alias("lang") if name == "lang" else name for name in docs.columns])
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, its probability from 0 to 1.
 

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.text import word_count
+from reelstats.llm.text import row_key, word_count
 from reelstats.operators.numbering import number_rows, running_total
+from reelstats.operators.ranking import free_column_name
 from reelstats.session import checkpoint_root, load
 
 #: Weights per phase: a strong start that fades, a late rise, and an even one. Their means are 5, 2 and 1.
@@ -107,14 +108,17 @@ def training_order(docs: DataFrame, **settings) -> DataFrame:
     """The documents as often as the mix takes them, in training order.
 
     Range-partitioned and sorted by training position, so the files of a
-    written table follow one another. Settings are those of ``curriculum``.
+    written table follow one another. Rows that share an id or have none are
+    documents of their own. Settings are those of ``curriculum``.
     """
-    when = curriculum(docs, **settings).select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    # Rows that share an id take their places together: an id is joined once, and missing ids meet each other.
-    one = docs.dropDuplicates(["doc_id"])
-    rows = one.join(when, one["doc_id"].eqNullSafe(when["_id"]))
-    order = [F.col("_position"), F.col("_id")]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    key, of, position = (free_column_name(docs, name) for name in ("_key", "_of", "_position"))
+    rows = docs.withColumn(key, row_key(docs))
+    when = curriculum(rows.drop("doc_id").withColumnRenamed(key, "doc_id"), **settings)
+    when = when.select(F.col("doc_id").alias(of), F.explode("positions").alias(position))
+    # Copies take their places together: a row is joined once for each place.
+    placed = rows.dropDuplicates([key]).join(when, F.col(key) == F.col(of))
+    order = [F.col(position), F.col(of)]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Main text of web pages by deducing the template that a host's pages share.
 
 Tokens are the containers of a page, known by their tags, and the blocks of
-text in them. A text occurs on no page without its container, so the number of
-pages that have each tells how far the two occur together. Where a text is on
-nearly every page that has its container, both come from the page template.
-What is left of a page are the slots that the template leaves open, and their
-text in page order is the main text. Copies of one page don't make its text a
-template.
+text in them. Tokens that occur on exactly the same pages of a host form a
+class. A class of both containers and texts is a part of the page template:
+the text comes with the markup, whatever the page is about. Classes nest as
+their containers do, so parts that only some pages have lie within those of
+all. What is left of a page are the slots that the template leaves open, and
+their text in page order is the main text. Text within an article is never
+taken for a template, however many pages repeat it.
 """
 
 from __future__ import annotations
@@ -47,11 +48,11 @@ ASIDE = set(
     " gdpr newsletter subscribe subscription share sharing social related popup modal login signup search toolbar pagination"
     " pager complementary contentinfo dialog alert".split()
 )
-#: A template is deduced from so many pages at least, and its text is on so large a share of the pages with its container.
+#: What tells the pages of a token: how many they are, and which.
+VECTOR = ("pages", "which")
+#: A class is a part of the template from so many pages on, and if its text is on so large a share of those with its container.
 MIN_PAGES = 3
 TEMPLATE_SHARE = 0.8
-#: Containers on a smaller share of a host's pages are no part of its template, which keeps templates as small as pages.
-CONTAINER_SHARE = 0.02
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I
@@ -119,42 +120,51 @@ def _in_text(path: Sequence[str]) -> bool:
     return NOT_TEXT.isdisjoint(map(_tag, path))
 
 
+def _in_article(path: Sequence[str]) -> bool:
+    return any(_tag(token) == "article" for token in path)
+
+
 def host_of(url: str | None) -> str:
     """The host in a URL, empty without one."""
     return re.sub(r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?|[/?#:].*$", "", (url or "").strip().lower(), flags=re.S)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``repeated``, the keys of its template's texts, for each host with enough pages."""
+    """``host`` and ``repeated``, the keys of its template's texts, for each host that has any.
+
+    The pages of a token are known by their number and the exclusive or of
+    their hashes, so classes are found without bringing pages together.
+    """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[str, int, int | None], list[int]] = {}
-            for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
-                host, own = host_of(url), [(path, text) for path, text in blocks(page) if _in_text(path)]
-                content = _key((), "\n".join(text for _, text in own if text))
+            for page_id, url, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
+                host, own = host_of(url), [(path, text) for path, text in blocks(page) if _in_text(path) and not _in_article(path)]
+                content, name = _key((), "\n".join(text for _, text in own if text)), _key((), f"{page_id} {url}")
                 tokens = {(_key(path[:n]), None) for path in {path for path, _ in own} for n in range(len(path) + 1)}
-                tokens |= {(_key(path), _key(path, text)) for path, text in own if text} | {(_key(()), None)}
+                tokens |= {(_key(path), _key(path, text)) for path, text in own if text}
                 for token in tokens:
-                    entry = found.setdefault((host, *token), [0, content, content])
-                    entry[:] = entry[0] + 1, min(entry[1], content), max(entry[2], content)
-            columns = [*(list(c) for c in zip(*found)), *(list(c) for c in zip(*found.values()))] or [[]] * 6
-            types = [pa.string(), *[pa.int64()] * 5]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["host", "container", "text", "pages", "low", "high"])
+                    entry = found.setdefault((host, *token), [0, 0, content, content])
+                    entry[:] = entry[0] + 1, entry[1] ^ name, min(entry[2], content), max(entry[3], content)
+            columns = [*(list(c) for c in zip(*found)), *(list(c) for c in zip(*found.values()))] or [[]] * 7
+            types = [pa.string(), *[pa.int64()] * 6]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["host", "container", "text", *VECTOR, "low", "high"])
 
     spark = pages.sparkSession
-    found = pages.mapInArrow(occurrences, "host string, container long, text long, pages long, low long, high long")
-    counted = found.groupBy("host", "container", "text").agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
+    found = pages.mapInArrow(occurrences, "host string, container long, text long, pages long, which long, low long, high long")
+    vector = [F.sum("pages").alias("pages"), F.bit_xor("which").alias("which")]
+    counted = found.groupBy("host", "container", "text").agg(*vector, F.min("low").alias("low"), F.max("high").alias("high"))
     path = f"{scratch_dir(spark, 'tokens')}/tokens.parquet"
-    counted.filter(F.col("pages") >= MIN_PAGES).write.parquet(path)
-    tokens = spark.read.parquet(path)
-    containers = tokens.filter("text is null").select("host", "container", F.col("pages").alias("with_container"))
     # Where all pages are copies of one page, its own text and the template's can't be told apart.
-    hosts = tokens.filter((F.col("container") == _key(())) & F.expr("text is null and low < high")).select("host", F.col("pages").alias("all_pages"))
-    texts = tokens.filter("text is not null and low < high").join(containers, ["host", "container"]).join(hosts, "host")
-    shared = (F.col("pages") >= TEMPLATE_SHARE * F.col("with_container")) & (F.col("with_container") >= CONTAINER_SHARE * F.col("all_pages"))
-    every = texts.filter(shared).select("host", "text").unionByName(hosts.select("host", F.lit(None).cast("long").alias("text")))
-    return every.groupBy("host").agg(F.collect_list("text").alias("repeated"))
+    counted.filter((F.col("pages") >= MIN_PAGES) & (F.col("low") < F.col("high"))).write.parquet(path)
+    tokens = spark.read.parquet(path)
+    containers = tokens.filter("text is null").select("host", "container", *VECTOR)
+    texts = tokens.filter("text is not null").join(containers.select("host", "container", F.col("pages").alias("with_container")), ["host", "container"])
+    # A text on few of the pages that have its container belongs to those pages, even if they have a container of their own.
+    nested = texts.filter(F.col("pages") >= TEMPLATE_SHARE * F.col("with_container"))
+    classes = nested.join(containers.select("host", *VECTOR).distinct(), ["host", *VECTOR], "left_semi")
+    return classes.groupBy("host").agg(F.collect_list("text").alias("repeated"))
 
 
 def article(page: str, repeated: Collection[int] | None) -> str:
@@ -163,12 +173,12 @@ def article(page: str, repeated: Collection[int] | None) -> str:
     Containers whose names mark them as no part of an article are left out,
     but for those that hold at least half of the text: of the article they
     are in or, outside of one, of the page's articles, or of the page if it
-    has none. Without a known template, None, headers of a page count as such.
+    has none. Headers outside of an article are left out in the same way.
     """
     opened = [(path, text) for path, text in blocks(page) if _in_text(path)]
-    articles = any(_tag(token) == "article" for path, _ in opened for token in path)
+    articles = any(_in_article(path) for path, _ in opened)
     template = set(repeated or ())
-    parts = [(path, text) for path, text in opened if text and _key(path, text) not in template]
+    parts = [(path, text) for path, text in opened if text and (_in_article(path) or _key(path, text) not in template)]
 
     def marked(path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], str]]:
         """(the article around it, container) of each container on the path that its names mark."""
@@ -178,7 +188,7 @@ def article(page: str, repeated: Collection[int] | None) -> str:
             if tag == "article":
                 around = around or path[: i + 1]
             elif tag not in ("html", "body"):
-                header = repeated is None and not around and "header" in (tag, *names)
+                header = not around and "header" in (tag, *names)
                 if header or tag == "form" or not ASIDE.isdisjoint(names):
                     yield around, token
 

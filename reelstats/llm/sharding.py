@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.text import or_empty
 from reelstats.operators.numbering import number_rows
+from reelstats.operators.ranking import free_column_name
 from reelstats.session import load
 
 SHARDS = 16
@@ -84,9 +85,9 @@ def ring_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRT
     if order:
         return _in_given_order(docs.drop("shard", "slot"), shards, virtual_nodes, order)
     points = ring(shards, virtual_nodes)
-    position = F.xxhash64("doc_id")
     kept = docs.drop("shard", "slot")
-    numbered = number_rows(kept.withColumn("_at", position), [F.col("_at"), F.col("doc_id")], "_row")
+    at, row, where = (free_column_name(kept, name) for name in ("_at", "_row", "_place"))
+    numbered = number_rows(kept.withColumn(at, F.xxhash64("doc_id")), [F.col(at), F.col("doc_id")], row)
 
     places = np.array([p for p, _ in points], dtype=np.int64)
 
@@ -95,31 +96,32 @@ def ring_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRT
         return pd.Series(np.searchsorted(places, at.to_numpy()).astype("int32"))
 
     arcs = [0] * (len(points) + 1)
-    for row in numbered.groupBy(arc_of("_at").alias("arc")).count().collect():  # one row per arc of the ring
-        arcs[row["arc"]] = row["count"]
+    for arc in numbered.groupBy(arc_of(at).alias("arc")).count().collect():  # one row per arc of the ring
+        arcs[arc["arc"]] = arc["count"]
     stretches = spill_over(arcs, points, shards)
     starts = np.array([s.start for s in stretches], dtype=np.int64)
     shard_of = np.array([s.shard for s in stretches], dtype=np.int64)
     first_slot = np.array([s.slot for s in stretches], dtype=np.int64)
 
     @F.pandas_udf("shard int, slot long")
-    def place(row: pd.Series) -> pd.DataFrame:
-        at = row.to_numpy()
-        i = np.searchsorted(starts, at, side="right") - 1
-        return pd.DataFrame({"shard": shard_of[i].astype("int32"), "slot": first_slot[i] + at - starts[i]})
+    def place(rows: pd.Series) -> pd.DataFrame:
+        numbers = rows.to_numpy()
+        i = np.searchsorted(starts, numbers, side="right") - 1
+        return pd.DataFrame({"shard": shard_of[i].astype("int32"), "slot": first_slot[i] + numbers - starts[i]})
 
-    placed = numbered.withColumn("_place", place("_row"))
-    return placed.select(*kept.columns, "_place.shard", "_place.slot")
+    placed = numbered.withColumn(where, place(row))
+    return placed.select(*kept.columns, f"{where}.shard", f"{where}.slot")
 
 
 def _in_given_order(docs: DataFrame, shards: int, virtual_nodes: int, order: str) -> DataFrame:
     """The rows of ``docs`` in the ring's shards, their slots by ``order``; only ids and numbers are sorted."""
-    placed = ring_shards(docs.select("doc_id", order), shards, virtual_nodes).select("shard", F.col(order).alias("_of"))
-    numbered = number_rows(placed, [F.col("shard"), F.col("_of")], "_row")
+    of = free_column_name(docs, "_of")
+    placed = ring_shards(docs.select("doc_id", order), shards, virtual_nodes).select("shard", F.col(order).alias(of))
+    numbered = number_rows(placed, [F.col("shard"), F.col(of)], "_row")
     starts = numbered.groupBy(F.col("shard").alias("_shard")).agg(F.min("_row").alias("_start"))  # one row per shard
     slots = numbered.join(F.broadcast(starts), F.col("shard") == F.col("_shard"))
-    slots = slots.select("_of", "shard", (F.col("_row") - F.col("_start")).alias("slot"))
-    return docs.join(slots, F.col(order) == F.col("_of")).select(*docs.columns, "shard", "slot")
+    slots = slots.select(of, "shard", (F.col("_row") - F.col("_start")).alias("slot"))
+    return docs.join(slots, F.col(order) == F.col(of)).select(*docs.columns, "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import components
-from reelstats.llm.text import or_empty, partitions_for
+from reelstats.llm.text import or_empty, partitions_for, row_key
+from reelstats.operators.ranking import free_column_name
 from reelstats.session import checkpoint_root, load
 
 SHINGLE_WORDS = 3
@@ -133,10 +134,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
 
 def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` whose id is their group's smallest; rows that share an id count as one document."""
-    found = near_duplicates(docs, **settings).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = found.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """The first row of each group of near-duplicates, by id and without one last.
+
+    Rows that share an id or have none are documents of their own.
+    """
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    found = near_duplicates(keyed, **settings).filter(F.col("doc_id") == F.col("component_id"))
+    key, kept = free_column_name(docs, "_key"), free_column_name(docs, "_kept")
+    first = found.select(F.col("doc_id").alias(kept)).distinct()
+    rows = docs.withColumn(key, row_key(docs))
+    return rows.join(first, F.col(key) == F.col(kept), "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

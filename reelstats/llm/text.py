@@ -29,3 +29,9 @@ def word_count(text: Column | str) -> Column:
 def partitions_for(rows: int, per_partition: int, df: DataFrame) -> int:
     """Partitions so that each holds about ``per_partition`` rows, at least the session's number."""
     return max(-(-rows // per_partition), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A key that rows of ``docs`` share only if they are copies of each other, whatever their ids; it sorts by id."""
+    comparable = [name for name, kind in docs.dtypes if "map<" not in kind]
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*comparable).alias("content"))

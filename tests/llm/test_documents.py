@@ -296,7 +296,7 @@ def test_names_alone_remove_no_article(spark):
 
 
 def test_a_template_does_not_grow_with_its_pages(spark):
-    page = '<body><section id="part-{0}"><article class="tag-{0}"><p>Text {1}</p><p>Share this</p></article></section></body>'
+    page = '<body><section id="part-{0}"><article class="tag-{0}"><p>Text {1}</p></article><p>Share this</p></section></body>'
     name = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(60)]
     rows = [(i, "http://a.example", page.format(name[i], i)) for i in range(60)]
     found = page_text.templates(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -140,8 +140,9 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found: dict[tuple[str, int, int | None], list[int]] = {}
             for page_id, url, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
-                host, own = host_of(url), [(path, text) for path, text in blocks(page) if _in_text(path) and not _in_article(path)]
-                content, name = _key((), "\n".join(text for _, text in own if text)), _key((), f"{page_id} {url}")
+                host, every = host_of(url), [(path, text) for path, text in blocks(page) if _in_text(path)]
+                content, name = _key((), "\n".join(text for _, text in every if text)), _key((), f"{page_id} {url}")
+                own = [(path, text) for path, text in every if not _in_article(path)]
                 tokens = {(_key(path[:n]), None) for path in {path for path, _ in own} for n in range(len(path) + 1)}
                 tokens |= {(_key(path), _key(path, text)) for path, text in own if text}
                 for token in tokens:

@@ -30,8 +30,10 @@ from reelstats.plans import reception as reception_plans
 from reelstats.plans import reports as report_plans
 from reelstats.plans import retention as retention_plans
 from reelstats.plans import same_film as same_film_plans
+from reelstats.plans import sequences as sequence_plans
 from reelstats.plans import sessions as session_plans
 from reelstats.plans import similar as similar_plans
+from reelstats.plans import strengths as strength_plans
 from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.session import lake_dir, load, scratch_dir, table_path
 from reelstats.sources.lines import parse_rating_lines
@@ -509,6 +511,16 @@ def concerted_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concerted_plans.concerted_raters(_ratings(spark, tables_dir))
 
 
+def movie_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie's strength by how users place it against the others they rated."""
+    return strength_plans.movie_strengths(_ratings(spark, tables_dir))
+
+
+def liked_movie_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which at least a tenth of the users come to like the same movies."""
+    return sequence_plans.liked_movie_sequences(_ratings(spark, tables_dir))
+
+
 def movie_summary_any_period(
     spark: SparkSession, tables_dir: str, first_day: date = date(2001, 1, 1), last_day: date = date(2001, 12, 31)
 ) -> DataFrame:

@@ -55,6 +55,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/reelstats/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written under the checkpoint root and read back, for rounds that build on each other.
+
+    Unlike after ``checkpoint()``, Spark then knows the table's real size.
+    Estimates carried from round to round multiply with every join, until
+    planning takes longer than the work and no small table is broadcast.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lake_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """The folder in which ``job`` keeps its tables made from those in ``tables_dir``.
 

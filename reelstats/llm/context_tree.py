@@ -35,6 +35,8 @@ SEQUENCES_PER_PASS, _SEQUENCES_PER_ROW = 8_000_000, 500_000
 #: Words that make up at least this part of the corpus are sent to the tasks, so at most so many; others are joined.
 FREQUENT = 1 << 22
 _HELD = 1 << 20
+#: Short texts are looked up together, about so many sequences or words at a time.
+_TOGETHER = 1 << 16
 
 
 def tokens(text: str) -> list[bytes]:
@@ -275,8 +277,8 @@ def score(docs: DataFrame, learn: str) -> DataFrame:
     corpus, learnt, distinct = words.agg(F.sum("n"), F.sum("learnt"), F.sum((F.col("learnt") > 0).cast("long"))).first()
     corpus, learnt, distinct = corpus or 0, learnt or 0, distinct or 0
     often = F.col("n") * FREQUENT >= corpus
-    frequent = words.filter(often).select("key", "learnt").orderBy("key").toArrow()  # FREQUENT rows at most
-    known = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["learnt"].to_numpy()))
+    frequent = words.filter(often).select("key", "learnt").toArrow()  # FREQUENT rows at most
+    known = spark.sparkContext.broadcast(Lookup(frequent["key"].to_numpy(), frequent["learnt"].to_numpy()))
 
     model = train(counts).checkpoint()
     rows = texts.select(
@@ -287,8 +289,7 @@ def score(docs: DataFrame, learn: str) -> DataFrame:
     for i, group in enumerate(passes):
         some = model.filter(F.col("first").isin(group)).select("sequences", "scores").collect()
         keys, logs = (np.frombuffer(b"".join(c), t) for c, t in zip(list(zip(*some)) or [(), ()], (np.uint64, np.float32)))
-        order = np.argsort(keys)
-        sent = spark.sparkContext.broadcast((keys[order], logs[order]))
+        sent = spark.sparkContext.broadcast(Lookup(keys, logs))
         rows = rows.mapInArrow(_scored(sent, known if i == 0 else None, last=i == len(passes) - 1), rows.schema)
         if i < len(passes) - 1:
             rows = rows.checkpoint()
@@ -312,31 +313,98 @@ def score(docs: DataFrame, learn: str) -> DataFrame:
     )
 
 
+class Lookup:
+    """The value of each key, found by a hash of it.
+
+    Every key has one place in a table; those whose place another one took are
+    in the next, smaller table. The tables are made where they are first used,
+    so that only keys and values travel.
+    """
+
+    _FACTOR, _EMPTY = 0x9E3779B97F4A7C15, np.uint64(2**64 - 1)
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.rows, self.dtype, self.tables = (keys.view(np.uint64), values), values.dtype, None
+
+    def _build(self) -> None:
+        (keys, values), self.rows, self.tables = self.rows, None, []
+        while len(keys):
+            bits = len(keys).bit_length()
+            factor, shift = np.uint64(self._FACTOR * (2 * len(self.tables) + 1) % 2**64), np.uint64(64 - bits)
+            at = (keys * factor) >> shift
+            held, own = np.full(1 << bits, self._EMPTY), np.zeros(1 << bits, self.dtype)
+            held[at] = keys
+            stays = held[at] == keys
+            own[at[stays]] = values[stays]
+            self.tables.append((factor, shift, held, own))
+            keys, values = keys[~stays], values[~stays]
+
+    def find(self, keys: np.ndarray, missing: int = 0) -> np.ndarray:
+        """The value of each key, and ``missing`` for unknown ones."""
+        if self.tables is None:
+            self._build()
+        result, places = np.full(len(keys), missing, self.dtype), np.arange(len(keys))
+        for factor, shift, held, own in self.tables:
+            at = (keys * factor) >> shift
+            found = held[at]
+            hit = found == keys
+            result[places[hit]] = own[at[hit]]
+            # Where nothing has the place, the key is in no later table either.
+            later = ~hit & (found != self._EMPTY)
+            places, keys = places[later], keys[later]
+            if not len(places):
+                break
+        return result
+
+
+def _starts(parts: list[np.ndarray]) -> np.ndarray:
+    return np.cumsum([0, *map(len, parts[:-1])])
+
+
 def _scored(sent, known, last: bool):
     """Adds what the sent part of the model gives each text, and with ``known`` what frequent words do."""
 
+    def add_sequences(rows: dict[str, list], of: list[int], parts: list[np.ndarray]) -> None:
+        totals = np.add.reduceat(sent.value.find(np.concatenate(parts)), _starts(parts), dtype=float)
+        for row, total in zip(of, totals.tolist()):
+            rows["score"][row] += total
+
+    def add_words(rows: dict[str, list], of: list[int], words: list[np.ndarray], times: list[np.ndarray]) -> None:
+        ids, n, starts = np.concatenate(words), np.concatenate(times), _starts(words)
+        learnt = known.value.find(ids.view(np.uint64), missing=-1)
+        rare = learnt < 0
+        logs = np.add.reduceat(np.where(rare, 0, np.log10(np.maximum(learnt, 0) + 0.5) * n), starts)
+        sums = [np.add.reduceat(c, starts).tolist() for c in (n, np.where(learnt > 0, n, 0))]
+        for row, start, end, log, n_tokens, n_known in zip(of, starts, [*starts[1:], len(ids)], logs.tolist(), *sums):
+            rows["n_tokens"][row], rows["n_known"][row], rows["logs"][row] = n_tokens, n_known, log
+            own = start + np.flatnonzero(rare[start:end])
+            rows["rare"][row], rows["times"][row] = ids[own], n[own]
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, logs = sent.value
         for batch in batches:
             rows = batch.to_pydict()
+            parts, size, words, n_words = [], 0, [], 0
             for i, text in enumerate(rows["text"]):
                 found = tokens(text)
                 for own in sequences(found):
-                    own.sort()  # neighbours are then looked up in neighbouring places
-                    at = np.searchsorted(keys, own).clip(max=len(keys) - 1)
-                    rows["score"][i] += float(np.where(keys[at] == own, logs[at], 0).sum(dtype=float))
+                    parts.append((i, own))
+                    size += len(own)
+                    if size >= _TOGETHER:
+                        add_sequences(rows, *zip(*parts))
+                        parts, size = [], 0
                 if known:
                     times = Counter(found)
-                    ids, n = word_ids(list(times)), np.fromiter(times.values(), np.int64, len(times))
-                    at = np.searchsorted(known.value[0], ids).clip(max=len(known.value[0]) - 1)
-                    hit = known.value[0][at] == ids
-                    learnt = known.value[1][at[hit]]
-                    rows["n_tokens"][i] = len(found)
-                    rows["n_known"][i] = int(n[hit][learnt > 0].sum())
-                    rows["logs"][i] = float((np.log10(learnt + 0.5) * n[hit]).sum())
-                    rows["rare"][i], rows["times"][i] = ids[~hit], n[~hit]
+                    words.append((i, word_ids(list(times)), np.fromiter(times.values(), np.int64, len(times))))
+                    n_words += len(times)
+                    if n_words >= _TOGETHER:
+                        add_words(rows, *zip(*words))
+                        words, n_words = [], 0
                 if last:
                     rows["text"][i] = ""
+            if parts:
+                add_sequences(rows, *zip(*parts))
+            if words:
+                add_words(rows, *zip(*words))
             yield pa.RecordBatch.from_pydict(rows, schema=batch.schema)
 
     return add

@@ -236,6 +236,15 @@ def test_documents_in_several_languages_or_without_labels_stay(spark):
         assert kept == {*range(180), 900}
 
 
+def test_every_key_is_found_by_its_hash():
+    keys = np.unique(np.random.default_rng(4).integers(0, 1 << 48, 5000, dtype=np.uint64))
+    known, unknown = np.append(keys[::2], np.uint64(0)), keys[1::2]
+    table = context_tree.Lookup(known, np.arange(len(known)))
+    assert table.find(known[::-1]).tolist() == list(range(len(known)))[::-1]
+    assert set(table.find(unknown, missing=-1).tolist()) == {-1}
+    assert context_tree.Lookup(known[:0], np.arange(0)).find(keys, missing=-1).max() == -1
+
+
 def test_byte_chances_add_up_to_one_and_beat_even_odds(spark):
     text = " ".join(made_up_texts()[i] or "" for i in range(20))
     found = context_tree.tokens(text)

@@ -22,6 +22,9 @@ from reelstats.operators.sketches import frequent_items
 
 RATING_COLUMNS = ["UserID", "MovieID", "Rating", "Timestamp"]
 
+#: Sketches of distinct values that one task keeps at a time.
+SKETCHES_PER_TASK = 5_000
+
 
 def describe_ratings(ratings: DataFrame, exact: bool = True) -> DataFrame:
     """Summary statistics of every numeric ratings column, ids and epoch included."""
@@ -64,13 +67,20 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return row_counts(tables)
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per movie id, the HyperLogLog++ estimate of its distinct raters."""
-    return (
-        ratings.filter(F.col("MovieID").isNotNull())
-        .groupBy("MovieID")
-        .agg(F.approx_count_distinct("UserID", relative_error).alias("approx_users"))
-    )
+def approx_distinct_raters_per_movie(
+    ratings: DataFrame, relative_error: float = 0.01, sketches_per_task: int = SKETCHES_PER_TASK
+) -> DataFrame:
+    """Per movie id, the HyperLogLog++ estimate of its distinct raters.
+
+    A sketch takes some 13 kB however few ratings a movie has, and any part of
+    the ratings may name all movies. So movies are dealt out first, about
+    ``sketches_per_task`` to a task at most.
+    """
+    rated = ratings.filter(F.col("MovieID").isNotNull()).select("MovieID", "UserID")
+    n_movies = rated.agg(F.approx_count_distinct("MovieID")).first()[0]
+    default = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rated.repartition(max(default, -(-n_movies // sketches_per_task)), "MovieID")
+    return dealt.groupBy("MovieID").agg(F.approx_count_distinct("UserID", relative_error).alias("approx_users"))
 
 
 def approx_rating_quantiles_per_movie(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats import jobs
 from reelstats.operators.sketches import frequent_items
+from reelstats.plans.profile import approx_distinct_raters_per_movie
 from reelstats.session import load
 
 
@@ -26,6 +28,13 @@ def test_distinct_raters_within_five_percent(spark, data_root, folder):
         assert abs(result[movie] - len(users)) <= max(2, 0.05 * len(users))
 
 
+def test_many_movies_are_spread_over_more_tasks(spark):
+    ratings = spark.range(800).selectExpr("id % 400 AS MovieID", "id AS UserID")
+    result = approx_distinct_raters_per_movie(ratings, sketches_per_task=10).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.MovieID: r.approx_users for r in result} == {movie: 2 for movie in range(400)}
+    assert max(Counter(r.task for r in result).values()) <= 30
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rating_quantiles_within_rank_error(spark, data_root, folder):
     tables = str(data_root / folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from reelstats import jobs
-from reelstats.plans import genres, quality
+from reelstats.plans import genres, models, quality
 from reelstats.plans import movies as movie_plans
 from reelstats.session import load
 
@@ -103,3 +103,16 @@ def test_repeat_marking_windows_only_over_partition_counts(spark, sf_dir):
     # The only window ranks per-partition counts, after an aggregate.
     assert optimized.count("Window [") <= 1
     assert "Aggregate" in optimized
+
+
+def test_bias_rounds_send_out_biases_instead_of_ratings(spark, sf_dir, monkeypatch):
+    plans, stored = [], models.stored
+    monkeypatch.setattr(models, "stored", lambda df, purpose: plans.append(_plan(df)) or stored(df, purpose))
+    models.rating_model_holdout(load(spark, sf_dir, "ratings"))
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) > 10 and not any("SortMergeJoin" in plan or "ShuffledHashJoin" in plan for plan in joins)
+
+
+def test_held_out_rows_are_taken_out_without_a_shuffle(spark, sf_dir):
+    train, _ = models.holdout_split(load(spark, sf_dir, "ratings"))
+    assert "Exchange hashpartitioning" not in _plan(train)

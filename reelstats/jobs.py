@@ -422,8 +422,8 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: held-out RMSE of the rating model, of the training mean, and their ratio."""
-    ratings = _ratings(spark, tables_dir)
-    return model_plans.holdout_rmse(model_plans.rating_model_holdout(ratings), ratings)
+    predictions, mean = model_plans.holdout_predictions(_ratings(spark, tables_dir))
+    return model_plans.errors_beside_mean(predictions, mean)
 
 
 # Building blocks run on their own over the tables.

@@ -116,3 +116,8 @@ def test_bias_rounds_send_out_biases_instead_of_ratings(spark, sf_dir, monkeypat
 def test_held_out_rows_are_taken_out_without_a_shuffle(spark, sf_dir):
     train, _ = models.holdout_split(load(spark, sf_dir, "ratings"))
     assert "Exchange hashpartitioning" not in _plan(train)
+
+
+def test_candidates_keep_their_number_of_tasks(spark, sf_dir):
+    # Without a given number, adaptive execution puts small rows together, however many come of them later.
+    assert "REPARTITION_BY_NUM" in _plan(jobs.movie_recommendations(spark, sf_dir))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import exact_mean, exact_sum, genre_tokens
 from reelstats.plans.reports import valid_rating_totals
 
+#: Ratings in a task that adds them up per user and movie.
+PART_ROWS = 500_000
+
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """Distinct ``MovieId, genre`` pairs over all listings of each id."""
@@ -55,8 +58,12 @@ def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Only ratings with a user, a score and a catalogued movie count; a rating
     of a two-genre movie counts in both genres but once in the user's total.
     """
+    counting = ratings.filter(F.col("UserID").isNotNull() & F.col("Rating").isNotNull() & F.col("MovieID").isNotNull())
+    # Few pairs repeat, so adding up before the shuffle would only hold a task's whole input in memory.
+    parts = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // PART_ROWS))
     per_pair = (
-        ratings.filter(F.col("UserID").isNotNull() & F.col("Rating").isNotNull() & F.col("MovieID").isNotNull())
+        counting.select("UserID", "MovieID", "Rating")
+        .repartition(parts, "UserID", "MovieID")
         .groupBy("UserID", "MovieID")
         .agg(F.count(F.lit(1)).alias("n"), exact_sum("Rating").alias("total"))
     )

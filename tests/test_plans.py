@@ -118,6 +118,7 @@ def test_held_out_rows_are_taken_out_without_a_shuffle(spark, sf_dir):
     assert "Exchange hashpartitioning" not in _plan(train)
 
 
-def test_candidates_keep_their_number_of_tasks(spark, sf_dir):
+def test_candidates_and_ratings_per_pair_keep_their_number_of_tasks(spark, sf_dir):
     # Without a given number, adaptive execution puts small rows together, however many come of them later.
-    assert "REPARTITION_BY_NUM" in _plan(jobs.movie_recommendations(spark, sf_dir))
+    for job in (jobs.movie_recommendations, jobs.user_genre_preferences):
+        assert "REPARTITION_BY_NUM" in _plan(job(spark, sf_dir)), job.__name__

@@ -40,9 +40,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as the curriculum takes it, with a number that rises in this order.
 
-    Documents without words are never taken; those that share an id are taken each.
+    Every language keeps its share of the words, and its sources are mixed within it. Documents without words are
+    never taken; those that share an id are taken each.
     """
-    return mixing.training_order(docs).withColumn(ORDER, F.monotonically_increasing_id())
+    return mixing.training_order(docs, within="lang").withColumn(ORDER, F.monotonically_increasing_id())
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,15 +49,26 @@ def _moment(share: Column, phases: int) -> Column:
     reached = F.lit(0.0)
     done = F.lit(0.0)
     for i in range(phases):
-        part = F.element_at("schedule", i + 1) / (F.col("weight") * phases)
+        part = F.element_at("schedule", i + 1) / (F.col("mean") * phases)
         within = F.when(part > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (share - done) / part)))
         reached = reached + F.coalesce(within, (share >= done).cast("double")) / phases
         done = done + part
     return reached
 
 
+def _with_group_shares(sources: DataFrame) -> DataFrame:
+    """``sources`` with each ``weight`` scaled so that those of a ``of_group`` add up to the group's words."""
+    groups = sources.groupBy(F.col("of_group").alias("_group")).agg(F.sum("source_size").alias("_words"), F.sum("weight").alias("_weights"))
+    joined = sources.join(groups, F.col("of_group").eqNullSafe(F.col("_group")))
+    return joined.withColumn("weight", F.col("weight") * F.col("_words") / F.col("_weights")).drop("_group", "_words", "_weights")
+
+
 def curriculum(
-    docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, max_epochs: int = MAX_EPOCHS, seed: int = 7
+    docs: DataFrame,
+    schedules: Sequence[Sequence[float]] = SCHEDULES,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 7,
+    within: str | None = None,
 ) -> DataFrame:
     """How much of every document the mix takes, and when.
 
@@ -69,24 +80,35 @@ def curriculum(
     ``positions``, an array with the moment from 0 to 1 of each time that most
     of the document is taken. Documents without words are never taken. Rows
     with the same id are documents of their own. Other columns play no part.
+
+    ``within`` names a column, such as the language, whose values keep their
+    shares of all words: the sources are mixed inside each of them, and only
+    what these can't give goes to others. ``source_size`` and ``target`` are
+    then those of the source within the document's value.
     """
     checkpoint_root(docs.sparkSession)
     phases = len(schedules[0])
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
-    totals = sizes.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("source_size"))
-    ranked = number_rows(totals, [F.col("of").asc_nulls_last()], "rank")
+    group = F.col(within) if within else F.lit(None).cast("string")
+    sizes = docs.select("doc_id", "source", group.alias("group"), word_count("text").alias("size")).checkpoint()
+    totals = sizes.groupBy(F.col("source").alias("of"), F.col("group").alias("of_group")).agg(F.sum("size").alias("source_size"))
+    if within:
+        names = number_rows(totals.select(F.col("of").alias("name")).distinct(), [F.col("name").asc_nulls_last()], "rank")
+        ranked = totals.join(names, F.col("of").eqNullSafe(F.col("name"))).drop("name")
+    else:
+        ranked = number_rows(totals, [F.col("of").asc_nulls_last()], "rank")
     all_schedules = F.array(*[F.array(*[F.lit(float(w)) for w in s]) for s in schedules])
     ranked = ranked.withColumn("schedule", F.get(all_schedules, F.col("rank") % len(schedules)))
-    weight = F.aggregate("schedule", F.lit(0.0), lambda a, w: a + w) / phases
-    targets = source_targets(ranked.withColumn("weight", weight).checkpoint(), max_epochs)
+    mean = F.aggregate("schedule", F.lit(0.0), lambda a, w: a + w) / phases
+    weighted = ranked.withColumn("mean", mean).withColumn("weight", F.col("mean"))
+    targets = source_targets((_with_group_shares(weighted) if within else weighted).checkpoint(), max_epochs)
 
-    order = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
+    order = [F.col("group").asc_nulls_last(), F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
     lined_up = running_total(sizes, order, "size", "end").withColumn("start", F.col("end") - F.col("size"))
-    first = lined_up.groupBy(F.col("source").alias("at")).agg(F.min("start").alias("source_start"))
-    targets = targets.join(first, F.col("of").eqNullSafe(F.col("at"))).checkpoint()
+    first = lined_up.groupBy(F.col("source").alias("at"), F.col("group").alias("at_group")).agg(F.min("start").alias("source_start"))
+    targets = targets.join(first, F.col("of").eqNullSafe(F.col("at")) & F.col("of_group").eqNullSafe(F.col("at_group"))).checkpoint()
     if targets.count() <= SMALL_TABLE:
         targets = F.broadcast(targets)  # else a join that adaptive execution splits where a source is large
-    rows = lined_up.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    rows = lined_up.join(targets, F.col("source").eqNullSafe(F.col("of")) & F.col("group").eqNullSafe(F.col("of_group")))
 
     wanted = F.round("target").cast("long")
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))

@@ -194,11 +194,22 @@ def test_shards_differ_by_one_row_and_few_rows_move(spark, docs):
     assert sum(before[i] != after[i] for i in before) < 0.5 * len(before)
 
 
+def test_sources_are_mixed_within_each_language(spark):
+    sizes = {("x", "a"): 40, ("x", "b"): 40, ("y", "b"): 60, (None, None): 20, (None, "a"): 0}
+    rows = [(i, "word " * 2, source, lang) for (lang, source), n in sizes.items() for i in range(n)]
+    found = mixing.curriculum(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), within="lang").collect()
+    # "x" has 160 words, of which "a" is due 5 parts and "b" 2; the others have one source each.
+    due = {("a", 80): 160 * 5 / 7, ("b", 80): 160 * 2 / 7, ("b", 120): 120.0, (None, 40): 40.0}
+    assert {(r.source, r.source_size): round(r.target, 6) for r in found} == {k: round(v, 6) for k, v in due.items()}
+    for (source, size), target in due.items():
+        assert sum(r.taken for r in found if (r.source, r.source_size) == (source, size)) == round(target)
+
+
 def test_shards_keep_the_training_order(spark, docs, tmp_path):
     corpus_pipeline.mixed(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
     mixed = spark.read.parquet(f"{tmp_path}/mixed")
     due = [r.doc_id for r in mixed.orderBy(corpus_pipeline.ORDER).collect()]
-    assert due == [r.doc_id for r in mixing.training_order(docs).collect()]
+    assert due == [r.doc_id for r in mixing.training_order(docs, within="lang").collect()]
     rows = corpus_pipeline.sharded(spark, mixed, "").collect()
     ring = {(r.doc_id, r.shard) for r in sharding.ring_shards(mixed).collect()}
     assert {(r.doc_id, r.shard) for r in rows} == ring and len(rows) == len(due)
